@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "shelfscope") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app_name: str = "shelfscope",
+    extra_conf: dict[str, str] | None = None,
+) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -21,9 +26,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra_conf or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

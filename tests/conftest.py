@@ -13,9 +13,16 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="shelfscope-test-")
-    session = build_session("local[8]", shuffle_partitions=8, app_name="shelfscope-tests")
-    session.conf.set("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-    session.conf.set("shelfscope.workspace.dir", f"{scratch}/workspace")
+    session = build_session(
+        "local[8]",
+        shuffle_partitions=8,
+        app_name="shelfscope-tests",
+        extra_conf={
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+            "shelfscope.workspace.dir": f"{scratch}/workspace",
+            "spark.driver.memory": "8g",
+        },
+    )
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
