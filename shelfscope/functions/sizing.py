@@ -1,0 +1,23 @@
+"""Size checks that gate broadcasting a table to every task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a derived table that is ever broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (checked, not assumed).
+
+    Only ``max_rows + 1`` rows are ever counted, so the check stays cheap
+    when the table turns out large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its size check passes, else as it is."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import lookups, model, profiling, summaries
+from shelfscope.operators import lookups, model, profiling, summaries, validation
+from shelfscope.plans import loading, publish
+from shelfscope.plans.loading import Layout
 from shelfscope.plans.star import Star, build_star
-from shelfscope.sources.tables import RawTables
+from shelfscope.sources import deliveries as dl
+from shelfscope.sources.sinks import write_clustered
+from shelfscope.sources.tables import RawTables, read_table, workspace_for
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -211,3 +215,81 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_households(customer_summary(spark, data_dir))
+
+
+# Model checks.
+
+def reconcile_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return validation.reconcile_fact_rows(raw.transactions, build_star(raw).fact)
+
+
+def rows_without_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.rows_without_margin(star_of(spark, data_dir).fact)
+
+
+def margin_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.margin_constraint_violations(lookups.margin_assumptions(raw_tables(spark, data_dir).products))
+
+
+def margin_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.margin_rate_summary(lookups.margin_assumptions(raw_tables(spark, data_dir).products))
+
+
+def margin_rate_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.margin_rate_listing(lookups.margin_assumptions(raw_tables(spark, data_dir).products))
+
+
+# Jobs that write into the workspace of the data folder.
+
+def layout_of(spark: SparkSession, data_dir: str) -> Layout:
+    return Layout(workspace_for(spark, data_dir))
+
+
+def deliveries_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "csv_deliveries")
+
+
+def load_transaction_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_files(deliveries_of(spark, data_dir), dl.TRANSACTIONS, layout_of(spark, data_dir))
+
+
+def load_product_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_files(deliveries_of(spark, data_dir), dl.PRODUCTS, layout_of(spark, data_dir))
+
+
+def quarantine_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.quarantine_and_load(deliveries_of(spark, data_dir), layout_of(spark, data_dir))
+
+
+def incremental_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.ingest_new_files(deliveries_of(spark, data_dir), dl.TRANSACTIONS, layout_of(spark, data_dir))
+
+
+def upsert_product_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout = layout_of(spark, data_dir)
+    base = loading.current_products(spark, raw_tables(spark, data_dir).products, layout)
+    return loading.upsert_products(deliveries_of(spark, data_dir), base, layout)
+
+
+def store_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return loading.refresh_store_lookup(raw.transactions, raw.stores, layout_of(spark, data_dir))
+
+
+def margin_assumptions_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.rebuild_margins(raw_tables(spark, data_dir).products, layout_of(spark, data_dir))
+
+
+def publish_analytics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    relations = publish.publish_analytics(raw_tables(spark, data_dir), layout_of(spark, data_dir))
+    return publish.relation_counts(relations)
+
+
+def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.reconcile_published_kpis(raw_tables(spark, data_dir), layout_of(spark, data_dir))
+
+
+def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = star_of(spark, data_dir).fact
+    return write_clustered(fact, layout_of(spark, data_dir).analytics("fact_sales_clustered"))

@@ -18,11 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from shelfscope.functions.measures import NEEDS_MATCH_STATUS, aggregate_measures
+from shelfscope.functions.sizing import fits_broadcast
 from shelfscope.operators import lookups, model
 from shelfscope.sources.tables import RawTables
 
-# Largest margin table that is broadcast; a larger one is joined by shuffle.
-MAX_BROADCAST_MARGIN_ROWS = 100_000
 
 # Join keys of each dimension.
 DIM_KEYS: dict[str, list[str]] = {
@@ -33,11 +32,6 @@ DIM_KEYS: dict[str, list[str]] = {
 }
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (checked, not assumed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 @dataclass(frozen=True)
 class Star:
     fact: DataFrame
@@ -60,7 +54,7 @@ def build_star(raw: RawTables, store_lookup: DataFrame | None = None, margins: D
     """
     products_dim = model.dim_product(raw.products)
     margins = margins if margins is not None else lookups.margin_assumptions(raw.products)
-    small = fits_broadcast(margins, MAX_BROADCAST_MARGIN_ROWS)
+    small = fits_broadcast(margins)
     fact = model.fact_sales(raw.transactions, products_dim, margins, broadcast_margins=small)
     lookup = store_lookup if store_lookup is not None else lookups.store_lookup_refresh(raw.transactions, raw.stores)
     return Star(

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from shelfscope.operators import model, profiling, summaries
+from shelfscope.operators import model, profiling, summaries, validation
+from shelfscope.sources import deliveries
 from shelfscope.plans import runners
 
 from oracle import assert_same
@@ -61,3 +62,23 @@ def test_matches_oracle(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+WRITING_CASES = {
+    "load_transaction_deliveries": (runners.load_transaction_deliveries, deliveries.LOAD_TRANSACTION_DELIVERIES_SQL),
+    "load_product_deliveries": (runners.load_product_deliveries, deliveries.LOAD_PRODUCT_DELIVERIES_SQL),
+    "quarantine_delivery_lines": (runners.quarantine_delivery_lines, deliveries.QUARANTINE_DELIVERY_LINES_SQL),
+    "upsert_product_deliveries": (runners.upsert_product_deliveries, deliveries.UPSERT_PRODUCT_DELIVERIES_SQL),
+    "reconcile_fact_rows": (runners.reconcile_fact_rows, validation.RECONCILE_FACT_ROWS_SQL),
+    "margin_rate_summary": (runners.margin_rate_summary, validation.MARGIN_RATE_SUMMARY_SQL),
+    "rows_without_margin": (runners.rows_without_margin, validation.ROWS_WITHOUT_MARGIN_SQL),
+    "margin_constraint_violations": (runners.margin_constraint_violations, validation.MARGIN_CONSTRAINT_VIOLATIONS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_loads_and_checks_match_oracle(spark, name, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job, sql = WRITING_CASES[name]
+    assert_same(job(spark, data_dir), data_dir, sql)
