@@ -28,6 +28,9 @@ def _base(null_as_zero: bool) -> dict[str, Column]:
         "basket_count": F.count_distinct(F.col("basket_id")),
         "transaction_rows": F.count(F.lit(1)),
         "total_discount_amount": F.sum("total_discount_amount"),
+        "retail_discount_amount": F.sum("retail_discount_amount"),
+        "coupon_discount_amount": F.sum("coupon_discount_amount"),
+        "coupon_match_discount_amount": F.sum("coupon_match_discount_amount"),
         "estimated_gross_shelf_value": F.sum("estimated_gross_shelf_value"),
         "estimated_gross_margin": F.sum("estimated_gross_margin"),
         "household_count": F.count_distinct(F.col("household_key")),
@@ -157,6 +160,9 @@ def _base_sql(null_as_zero: bool) -> dict[str, str]:
         "basket_count": "count(DISTINCT basket_id)",
         "transaction_rows": "count(*)",
         "total_discount_amount": "CAST(sum(total_discount_amount) AS DECIMAL(24,2))",
+        "retail_discount_amount": "CAST(sum(retail_discount_amount) AS DECIMAL(24,2))",
+        "coupon_discount_amount": "CAST(sum(coupon_discount_amount) AS DECIMAL(24,2))",
+        "coupon_match_discount_amount": "CAST(sum(coupon_match_discount_amount) AS DECIMAL(24,2))",
         "estimated_gross_shelf_value": "CAST(sum(estimated_gross_shelf_value) AS DECIMAL(25,2))",
         "estimated_gross_margin": "CAST(sum(estimated_gross_margin) AS DECIMAL(28,2))",
         "household_count": "count(DISTINCT household_key)",

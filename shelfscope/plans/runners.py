@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import lookups, model, profiling, summaries, validation
+from shelfscope.operators import lookups, model, profiling, reports, summaries, validation
 from shelfscope.plans import loading, publish
 from shelfscope.plans.loading import Layout
 from shelfscope.plans.star import Star, build_star
@@ -293,3 +293,90 @@ def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = star_of(spark, data_dir).fact
     return write_clustered(fact, layout_of(spark, data_dir).analytics("fact_sales_clustered"))
+
+
+# Report pages.
+
+def measures_by_department_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.measures_by_department_year(star_of(spark, data_dir))
+
+
+def sales_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_contribution(star_of(spark, data_dir))
+
+
+def brand_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.brand_contribution(star_of(spark, data_dir))
+
+
+def manufacturer_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.manufacturer_contribution(star_of(spark, data_dir))
+
+
+def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_performance(star_of(spark, data_dir))
+
+
+def time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.time_performance(star_of(spark, data_dir))
+
+
+def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekday_sales(star_of(spark, data_dir))
+
+
+def daypart_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daypart_sales(star_of(spark, data_dir).fact)
+
+
+def discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.discount_analysis(star_of(spark, data_dir).fact)
+
+
+def promotion_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.promotion_review(product_performance(spark, data_dir))
+
+
+def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.household_segments(star_of(spark, data_dir))
+
+
+def household_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_of(spark, data_dir)
+    return reports.household_value_bands(star.fact, summaries.customer_summary(star.fact, star.households))
+
+
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quality_scorecard(star_of(spark, data_dir))
+
+
+def store_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_week_sales(star_of(spark, data_dir).fact)
+
+
+def department_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.department_week_trend(star_of(spark, data_dir).fact)
+
+
+def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.basket_summary(star_of(spark, data_dir).fact)
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_purchase_rate(star_of(spark, data_dir).fact)
+
+
+def year_over_year_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.year_over_year_department(star_of(spark, data_dir))
+
+
+def household_department_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.household_department_share(star_of(spark, data_dir).fact)
+
+
+def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.calendar_conflicts(raw_tables(spark, data_dir).transactions)
+
+
+def flag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.flag_breakdown(star_of(spark, data_dir).fact)

@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import NEEDS_MATCH_STATUS, aggregate_measures
 from shelfscope.functions.sizing import fits_broadcast
@@ -89,14 +90,22 @@ def lines_for(
     in ``by`` or ``extra`` that the fact lacks are joined from their dimension.
     """
     lines = star.fact
+    calendar_needed = "calendar" in (filters or {}) or any(
+        _owner(star, c) == "calendar" for c in [*by, *extra]
+    )
+    if calendar_needed:
+        lines = with_calendar(lines)
     for dim, cond in (filters or {}).items():
+        if dim == "calendar":
+            lines = lines.where(cond)
+            continue
         keys = DIM_KEYS[dim]
         allowed = star.dimension(dim).where(cond).select(*keys)
         lines = lines.join(allowed, keys, "left_semi")
     wanted: dict[str, list[str]] = {}
     for column in [*by, *extra]:
         owner = _owner(star, column)
-        if owner is not None and column not in wanted.setdefault(owner, []):
+        if owner not in (None, "calendar") and column not in wanted.setdefault(owner, []):
             wanted[owner].append(column)
     for dim, columns in wanted.items():
         keys = DIM_KEYS[dim]
@@ -104,6 +113,26 @@ def lines_for(
     return lines
 
 
+def with_calendar(lines: DataFrame) -> DataFrame:
+    """Add the calendar columns of each line's (day, week) pair.
+
+    The calendar holds every observed non-NULL pair and its columns are a
+    function of the pair, so they are computed on the line instead of joined:
+    the same values, without shuffling the fact.  Lines with a NULL day or
+    week get NULLs, as a left join would give them.
+    """
+    day, week = F.col("day"), F.col("week_no")
+    known = day.isNotNull() & week.isNotNull()
+    return lines.withColumns(
+        {name: F.when(known, c) for name, c in _calendar_items(day, week)}
+    )
+
+
+def _calendar_items(day: Column, week: Column) -> list[tuple[str, Column]]:
+    names = ["day_label", "week_label", "retail_day_of_week", "retail_year", "retail_week_in_year"]
+    return list(zip(names, model.calendar_columns(day, week)))
+
+
 def measures(
     star: Star,
     names: Sequence[str],

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfscope.operators import model, profiling, summaries, validation
+from shelfscope.operators import model, profiling, reports, summaries, validation
 from shelfscope.sources import deliveries
 from shelfscope.plans import runners
 
@@ -82,3 +82,39 @@ def test_loads_and_checks_match_oracle(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = WRITING_CASES[name]
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+REPORT_CASES = {
+    name: (getattr(runners, name), getattr(reports, name.upper() + "_SQL"))
+    for name in [
+        "measures_by_department_year",
+        "sales_contribution",
+        "brand_contribution",
+        "manufacturer_contribution",
+        "store_performance",
+        "time_performance",
+        "weekday_sales",
+        "daypart_sales",
+        "discount_analysis",
+        "promotion_review",
+        "household_segments",
+        "household_value_bands",
+        "quality_scorecard",
+        "store_week_sales",
+        "department_week_trend",
+        "basket_summary",
+        "repeat_purchase_rate",
+        "year_over_year_department",
+        "household_department_share",
+        "calendar_conflicts",
+        "flag_breakdown",
+    ]
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(REPORT_CASES))
+def test_reports_match_oracle(spark, name, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job, sql = REPORT_CASES[name]
+    assert_same(job(spark, data_dir), data_dir, sql)
