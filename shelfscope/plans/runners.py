@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import lookups, model, profiling, reports, summaries, validation
+from shelfscope.operators import analyses, approx, lookups, model, profiling, reports, summaries, validation
 from shelfscope.plans import loading, publish
 from shelfscope.plans.loading import Layout
 from shelfscope.plans.star import Star, build_star
@@ -380,3 +380,29 @@ def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flag_breakdown(star_of(spark, data_dir).fact)
+
+
+# Estimates and open-ended analyses.
+
+def approx_distinct_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_kpis(raw_tables(spark, data_dir).transactions)
+
+
+def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_sales_quantiles(star_of(spark, data_dir).fact)
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_products(raw_tables(spark, data_dir).transactions)
+
+
+def household_segment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.household_segment_clusters(star_of(spark, data_dir).fact)
+
+
+def product_size_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.product_size_normalization(model.dim_product(raw_tables(spark, data_dir).products))
+
+
+def promotion_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.promotion_before_after(star_of(spark, data_dir).fact)
