@@ -372,15 +372,23 @@ def table_inventory(spark: SparkSession, data_dir: str, names: Sequence[str] = (
     return out
 
 
-def reconcile_row_counts(tables: Mapping[str, DataFrame], expected: Sequence[tuple[str, int]]) -> DataFrame:
+def reconcile_row_counts(
+    tables: Mapping[str, DataFrame], expected: Sequence[tuple[str, int]] | DataFrame
+) -> DataFrame:
     """Actual against expected rows per table, 'PASS' when equal else 'CHECK'.
 
-    Only names present both in ``tables`` and in ``expected`` are reported.
+    ``expected`` holds (table_name, expected_rows) pairs, as a list or as a
+    DataFrame.  Only names present both in ``tables`` and in ``expected`` are
+    reported.
     """
     spark = next(iter(tables.values())).sparkSession
-    wanted = spark.createDataFrame(
-        list(expected), T.StructType([T.StructField("table_name", T.StringType()), T.StructField("expected_rows", T.LongType())])
-    )
+    if isinstance(expected, DataFrame):
+        wanted = expected.select(F.col("table_name"), F.col("expected_rows").cast(T.LongType()))
+    else:
+        wanted = spark.createDataFrame(
+            list(expected),
+            T.StructType([T.StructField("table_name", T.StringType()), T.StructField("expected_rows", T.LongType())]),
+        )
     counts = None
     for name, df in tables.items():
         part = df.agg(F.lit(name).alias("table_name"), _rows().alias("actual_rows"))
