@@ -45,3 +45,4 @@ def ratio_sql(num: str, den: str, places: int, num_scale: int = 2, den_scale: in
 def round_sql(expr: str, places: int, scale: int) -> str:
     """DuckDB text rounding an exact decimal of ``scale`` to ``places``, half away from zero."""
     return ratio_sql(expr, "1", places, num_scale=scale, den_scale=0)
+

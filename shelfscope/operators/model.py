@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from shelfscope.functions.arithmetic import ratio, ratio_sql, round_sql
 from shelfscope.functions.cleaning import clean, clean_sql, trimmed_or, trimmed_or_sql
 from shelfscope.functions.measures import MATCHED, UNMATCHED
-from shelfscope.functions.rules import DEFAULT_RATE, margin_rate_sql
+from shelfscope.functions.rules import DEFAULT_RATE, margin_rate, margin_rate_sql
 
 DEFAULT_STORE_NOTE = "Created from transaction store IDs"
 
@@ -185,16 +185,33 @@ def with_discounts(transactions: DataFrame) -> DataFrame:
         )
         .withColumn("total_discount_amount", total.cast(T.DecimalType(14, 2)))
         .withColumn("estimated_gross_shelf_value", gross.cast(T.DecimalType(15, 2)))
-        .withColumn(
-            "discount_pressure_pct",
-            F.coalesce(
-                ratio("total_discount_amount", "estimated_gross_shelf_value", 4, 2, 2),
-                F.lit(0).cast(T.DecimalType(18, 4)),
-            ),
-        )
+        .withColumn("discount_pressure_pct", line_pressure())
     )
 
 
+def line_pressure() -> Column:
+    """Total discount / gross shelf value of a line, 4 places half away from zero; 0 when gross is 0.
+
+    Both amounts are whole cents below 10**15, so the quotient is rounded
+    exactly with 64-bit integer division instead of decimal division, which
+    matters when it runs once per line.  The rounded ten-thousandths are
+    below 2**53 whenever the pressure is below about 10**11, so the double
+    holding them is exact; larger quotients take the decimal path.
+    """
+    t = (F.col("total_discount_amount") * 100).cast(T.LongType())
+    g = (F.col("estimated_gross_shelf_value") * 100).cast(T.LongType())
+    half_up = F.expr(
+        "div(abs(CAST(total_discount_amount * 100 AS BIGINT)) * 20000"
+        " + abs(CAST(estimated_gross_shelf_value * 100 AS BIGINT)),"
+        " 2 * abs(CAST(estimated_gross_shelf_value * 100 AS BIGINT)))"
+    )
+    ten_thousandths = half_up * F.signum(t).cast(T.LongType()) * F.signum(g).cast(T.LongType())
+    fast = (ten_thousandths.cast(T.DoubleType()) / F.lit(10000.0)).cast(T.DecimalType(18, 4))
+    exact = ratio("total_discount_amount", "estimated_gross_shelf_value", 4, 2, 2)
+    zero = F.lit(0).cast(T.DecimalType(18, 4))
+    return F.when(g == 0, zero).when(F.abs(ten_thousandths) < F.lit(2**52), fast).otherwise(exact)
+
+
 def quality_flag() -> Column:
     """The first failing line rule, or 'OK'.  NULL measures and outliers pass."""
     keys = ["household_key", "basket_id", "product_id", "store_id", "day", "week_no"]
@@ -231,6 +248,17 @@ def product_rates(products_dim: DataFrame, margins: DataFrame, broadcast_margins
     return products_dim.select("product_id", "department").join(rates, "department", "left")
 
 
+def rule_rates(products_dim: DataFrame) -> DataFrame:
+    """Each product's department and the rate the margin rules give that department.
+
+    The margin table is derived from the cleaned departments with the same
+    rules, so this equals joining it, without building and shipping it.
+    """
+    return products_dim.select(
+        "product_id", "department", margin_rate(F.col("department")).alias("estimated_margin_rate")
+    )
+
+
 def with_margin(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Add department, margin rate (0.2500 without a department) and line margin.
 
@@ -246,11 +274,21 @@ def with_margin(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def fact_sales(
-    transactions: DataFrame, products_dim: DataFrame, margins: DataFrame, broadcast_margins: bool = False
+    transactions: DataFrame,
+    products_dim: DataFrame,
+    margins: DataFrame | None = None,
+    broadcast_margins: bool = False,
 ) -> DataFrame:
-    """The sales fact: one row per raw line with discounts, margin and flag."""
+    """The sales fact: one row per raw line with discounts, margin and flag.
+
+    Without ``margins`` the rates come from the margin rules themselves;
+    with a margin table, each product's department is looked up in it.
+    """
     lines = with_quality_flag(with_discounts(transactions))
-    rates = product_rates(products_dim, margins, broadcast_margins)
+    if margins is None:
+        rates = rule_rates(products_dim)
+    else:
+        rates = product_rates(products_dim, margins, broadcast_margins)
     return with_margin(lines, rates).select(*FACT_COLUMNS)
 
 

@@ -1,8 +1,8 @@
 """The star model as one object, and measures under any grouping and filter.
 
 ``Star`` holds the fact, the four dimensions and the margin table.  Building
-it is lazy except for one cheap size check of the margin table, which
-decides whether that table may be broadcast.
+it is lazy; only a given (written or edited) margin table costs one cheap
+size check, which decides whether that table may be broadcast.
 
 ``measures`` evaluates any of the named report measures over the fact,
 grouped by fact or dimension columns and restricted by dimension filters.
@@ -54,9 +54,11 @@ def build_star(raw: RawTables, store_lookup: DataFrame | None = None, margins: D
     margin table derived from the products.
     """
     products_dim = model.dim_product(raw.products)
-    margins = margins if margins is not None else lookups.margin_assumptions(raw.products)
-    small = fits_broadcast(margins)
-    fact = model.fact_sales(raw.transactions, products_dim, margins, broadcast_margins=small)
+    if margins is None:
+        fact = model.fact_sales(raw.transactions, products_dim)
+        margins = lookups.margin_assumptions(raw.products)
+    else:
+        fact = model.fact_sales(raw.transactions, products_dim, margins, broadcast_margins=fits_broadcast(margins))
     lookup = store_lookup if store_lookup is not None else lookups.store_lookup_refresh(raw.transactions, raw.stores)
     return Star(
         fact=fact,

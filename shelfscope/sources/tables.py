@@ -31,9 +31,37 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables at least this large are spread over all cores when their files
+# offer fewer splits than there are cores.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_scan(df, table_path(data_dir, name))
+
+
+def _content_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread_scan(df: DataFrame, path: str) -> DataFrame:
+    """Spread a large scan that arrives in fewer splits than there are cores.
+
+    A Parquet file written as one row group can only be read by one task,
+    which would run every line-level step before the first shuffle on one
+    core.  Such a scan is redistributed round-robin; a table stored as many
+    files or row groups (the normal case on a cluster) is left as it is.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or _content_bytes(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 @dataclass(frozen=True)
