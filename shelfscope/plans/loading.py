@@ -80,13 +80,18 @@ def load_files(deliveries: DataFrame, kind: dl.DeliveryKind, layout: Layout) ->
 def quarantine_and_load(deliveries: DataFrame, layout: Layout) -> DataFrame:
     """Load every good line, quarantine every bad one; return the quarantined lines.
 
-    Unlike :func:`load_files`, one bad line no longer blocks its file.
+    Unlike :func:`load_files`, one bad line no longer blocks its file.  Each
+    kind of file is parsed once; the parsed lines are checkpointed and both
+    outputs are written from them.
     """
+    bad = None
     for kind in dl.KINDS:
-        parsed = dl.parsed_kind(deliveries, kind)
+        parsed = materialize(dl.parsed_kind(deliveries, kind))
         append_batch(dl.good_rows(parsed, kind), layout.raw(kind.name))
-    _, bad = append_batch(dl.quarantined_lines(deliveries), layout.quarantine)
-    return bad.select("file_name", "line_no", "line")
+        lines = parsed.where(F.col("is_bad")).select("file_name", "line_no", "line")
+        bad = lines if bad is None else bad.unionByName(lines)
+    _, written = append_batch(bad, layout.quarantine)
+    return written.select("file_name", "line_no", "line")
 
 
 def _file_batch(file_name: F.Column) -> F.Column:
