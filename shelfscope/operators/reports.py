@@ -44,20 +44,29 @@ def measures_by_department_year(star: Star) -> DataFrame:
     return measures(star, names, by=["department", "retail_year"], filters=matched)
 
 
-def sales_contribution(star: Star) -> DataFrame:
-    """Sales and margin per (department, commodity) with shares of the department and of all sales."""
+def sales_contribution(star: Star, levels: tuple[str, ...] = ("department", "commodity_desc")) -> DataFrame:
+    """Sales and margin per product-hierarchy group, with shares of the parent and of all sales.
+
+    ``levels`` are product dimension columns from the top down (department,
+    commodity_desc, sub_commodity_desc, product_id, or brand and
+    manufacturer); the parent of a group is the group one level up (all
+    sales for a single level).  Lines of products missing from the dimension
+    take NULL attributes.
+    """
+    attributes = [c for c in levels if c != "product_id"]
     lines = star.fact.drop("department").join(
-        star.products.select("product_id", "department", "commodity_desc"), "product_id", "left"
+        star.products.select("product_id", *attributes), "product_id", "left"
     )
-    per_group = aggregate_measures(lines, ["total_sales", "estimated_gross_margin"], ["department", "commodity_desc"])
-    parent = Window.partitionBy("department")
+    per_group = aggregate_measures(lines, ["total_sales", "estimated_gross_margin"], list(levels))
+    parents = list(levels[:-1])
+    parent = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(1))
     with_parent = per_group.withColumn("_parent_total", F.sum("total_sales").over(parent))
+    share_name = "share_of_department" if parents == ["department"] else "share_of_parent"
     return _with_grand_total(with_parent).select(
-        "department",
-        "commodity_desc",
+        *levels,
         "total_sales",
         "estimated_gross_margin",
-        _share("total_sales", "_parent_total").alias("share_of_department"),
+        _share("total_sales", "_parent_total").alias(share_name),
         _share("total_sales", "_grand_total").alias("share_of_total"),
     )
 
@@ -109,10 +118,12 @@ def _calendar_lines(star: Star) -> DataFrame:
     return with_calendar(star.fact.where(F.col("day").isNotNull() & F.col("week_no").isNotNull()))
 
 
-def time_performance(star: Star) -> DataFrame:
-    """Measures by retail year and week within the year."""
-    names = ["total_sales", "units_sold", "basket_count", "household_count", "average_basket_value"]
-    return aggregate_measures(_calendar_lines(star), names, ["retail_year", "retail_week_in_year"])
+TIME_MEASURES = ["total_sales", "units_sold", "basket_count", "household_count", "average_basket_value"]
+
+
+def time_performance(star: Star, by: tuple[str, ...] = ("retail_year", "retail_week_in_year")) -> DataFrame:
+    """Measures by calendar columns (retail year and week by default; add ``store_id`` for stores)."""
+    return aggregate_measures(_calendar_lines(star), TIME_MEASURES, list(by))
 
 
 def weekday_sales(star: Star) -> DataFrame:
@@ -140,9 +151,9 @@ DISCOUNT_MEASURES = [
 ]
 
 
-def discount_analysis(fact: DataFrame) -> DataFrame:
-    """Discount by kind, pressure and share of discounted lines per department."""
-    return aggregate_measures(fact.withColumn("department", _department()), DISCOUNT_MEASURES, ["department"])
+def discount_analysis(fact: DataFrame, by: tuple[str, ...] = ("department",)) -> DataFrame:
+    """Discount by kind, pressure and share of discounted lines per group (department by default)."""
+    return aggregate_measures(fact.withColumn("department", _department()), DISCOUNT_MEASURES, list(by))
 
 
 def promotion_review(products: DataFrame) -> DataFrame:
@@ -163,9 +174,9 @@ SEGMENT_MEASURES = [
 ]
 
 
-def household_segments(star: Star) -> DataFrame:
-    """Household measures and demographic coverage by age group and match status."""
-    return measures(_shopping_star(star), SEGMENT_MEASURES, by=["age_group", "demographic_match_status"])
+def household_segments(star: Star, by: tuple[str, ...] = ("age_group", "demographic_match_status")) -> DataFrame:
+    """Household measures and demographic coverage by household dimension columns."""
+    return measures(_shopping_star(star), SEGMENT_MEASURES, by=list(by))
 
 
 def household_value_bands(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -184,16 +195,18 @@ def household_value_bands(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return aggregate_measures(banded, names, ["customer_value_band"])
 
 
-def quality_scorecard(star: Star) -> DataFrame:
-    """Lines, flagged lines and their share, pass rate and demographic coverage."""
-    names = [
-        "transaction_rows",
-        "flagged_transaction_rows",
-        "flagged_transaction_row_pct",
-        "data_quality_pass_pct",
-        "demographic_coverage_pct",
-    ]
-    return measures(star, names)
+SCORECARD_MEASURES = [
+    "transaction_rows",
+    "flagged_transaction_rows",
+    "flagged_transaction_row_pct",
+    "data_quality_pass_pct",
+    "demographic_coverage_pct",
+]
+
+
+def quality_scorecard(star: Star, by: tuple[str, ...] = ()) -> DataFrame:
+    """Lines, flagged lines and their share, pass rate and demographic coverage, optionally per group."""
+    return measures(star, SCORECARD_MEASURES, by=list(by))
 
 
 def store_week_sales(fact: DataFrame) -> DataFrame:

@@ -82,3 +82,33 @@ def write_clustered(
     laid_out = df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys]).sortWithinPartitions(*keys)
     laid_out.write.mode("overwrite").partitionBy(cluster_by).parquet(table)
     return df.sparkSession.read.schema(df.schema).parquet(table).select(*df.columns)
+
+
+def write_layer(
+    df: DataFrame,
+    layer: str,
+    name: str,
+    location: str,
+    mode: str = "append",
+    comment: str | None = None,
+    violations: DataFrame | None = None,
+) -> DataFrame:
+    """Store ``df`` as table ``layer.name`` at ``location`` and return the table.
+
+    The layer (a catalog namespace such as ``raw``, ``ref`` or
+    ``analytics``) and the table are created when absent.  Raw loads append;
+    reference tables are replaced with ``mode='overwrite'``.  When
+    ``violations`` (rows of ``constraint, violating_rows``) reports any
+    violating row, nothing is written.
+    """
+    spark = df.sparkSession
+    if violations is not None and violations.where(F.col("violating_rows") > 0).limit(1).count() > 0:
+        raise ValueError(f"{layer}.{name} breaks its constraints; nothing written")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+    table = f"{layer}.{name}"
+    source = materialize(df) if mode == "overwrite" else df
+    source.write.mode(mode).option("path", location).saveAsTable(table)
+    if comment:
+        escaped = comment.replace("'", "''")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{escaped}')")
+    return spark.table(table)
