@@ -165,7 +165,7 @@ def upsert_products(deliveries: DataFrame, base_products: DataFrame, layout: Lay
     bad = parsed.where(F.col("is_bad")).select("file_name", "line_no", "line")
     append_batch(bad, layout.quarantine)
     merged = merge_products(base_products, dl.good_rows(parsed, dl.PRODUCTS))
-    return replace_table(merged, layout.raw("product_master"))
+    return replace_table(merged, layout.raw("product_master"), reads_itself=True)
 
 
 def merge_products(base_products: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -55,10 +55,14 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: str) -> None:
     )
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` with ``df`` (which may read the table itself) and read it back."""
-    stable = materialize(df)
-    stable.write.mode("overwrite").parquet(table)
+def replace_table(df: DataFrame, table: str, reads_itself: bool = False) -> DataFrame:
+    """Replace ``table`` with ``df`` and read it back.
+
+    When ``df`` is computed from the table it replaces, its rows are first
+    checkpointed so the old files can be removed safely.
+    """
+    source = materialize(df) if reads_itself else df
+    source.write.mode("overwrite").parquet(table)
     return df.sparkSession.read.schema(df.schema).parquet(table)
 
 
