@@ -406,3 +406,8 @@ def product_size_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.promotion_before_after(star_of(spark, data_dir).fact)
+
+
+def unit_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_of(spark, data_dir)
+    return analyses.unit_price_comparison(star.fact, star.products)

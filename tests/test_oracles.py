@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfscope.operators import model, profiling, reports, summaries, validation
+from shelfscope.operators import analyses, model, profiling, reports, summaries, validation
 from shelfscope.sources import deliveries
 from shelfscope.plans import runners
 
@@ -110,6 +110,7 @@ REPORT_CASES = {
         "flag_breakdown",
     ]
 }
+REPORT_CASES["unit_price_comparison"] = (runners.unit_price_comparison, analyses.UNIT_PRICE_COMPARISON_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
