@@ -84,15 +84,27 @@ class RawTables:
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """The folder under which jobs keep their outputs."""
+    """The folder under which jobs keep their outputs.
+
+    In order: the session's ``shelfscope.workspace.dir``; a folder inside the
+    shared folder the cluster names in ``spark.checkpoint.dir``; a folder
+    inside the warehouse.  All three are stable across applications, so
+    ledgers and streaming progress survive a restart of the whole job.
+    """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfscope"
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        base = shared if shared else spark.conf.get("spark.sql.warehouse.dir")
+        root = base.rstrip("/") + "/shelfscope"
     return root.rstrip("/")
 
 
 def workspace_for(spark: SparkSession, data_dir: str) -> str:
-    """The workspace of jobs run over ``data_dir``."""
+    """The workspace of jobs run over ``data_dir``.
+
+    The subfolder name joins the folder's base name with a hash of its full
+    path, so two inputs never share tables, ledgers or checkpoints.
+    """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     base = os.path.basename(data_dir.rstrip("/")) or "data"
     return f"{workspace_root(spark)}/{base}-{digest}"
