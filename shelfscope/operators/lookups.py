@@ -54,40 +54,56 @@ def margin_assumptions(products: DataFrame) -> DataFrame:
     )
 
 
-CONSTRAINTS = [
-    "department_unique",
-    "department_not_null",
-    "rate_not_null",
-    "basis_not_null",
-    "rate_between_0_and_1",
-]
-
-
-def margin_constraint_violations(margins: DataFrame) -> DataFrame:
-    """Violating row counts of the margin table's key, not-null and range constraints.
-
-    Five rows of ``constraint, violating_rows``; a correct table has only
-    zeros.  Rows of a department seen more than once all count as violating.
+def constraint_violations(
+    df: DataFrame,
+    key: str,
+    not_null: dict[str, str],
+    ranges: dict[str, tuple[str, object, object]],
+    unique_name: str | None = None,
+) -> DataFrame:
+    """Violating row counts of a key, not-null and range constraints, one row per constraint.
+
+    ``not_null`` maps a constraint name to its column; ``ranges`` maps a
+    constraint name to (column, lowest, highest) with both bounds allowed.
+    Every row of a key value seen more than once violates the key; NULL keys
+    are left to a not-null constraint.  The result has ``constraint`` and
+    ``violating_rows`` and is meant to be checked before a write.
     """
+    unique_name = unique_name or f"{key}_unique"
     per_key = (
-        margins.where(F.col("department").isNotNull())
-        .groupBy("department")
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("department_unique"))
-    )
-    rate = F.col("estimated_margin_rate")
-    checks = margins.agg(
-        F.count_if(F.col("department").isNull()).alias("department_not_null"),
-        F.count_if(rate.isNull()).alias("rate_not_null"),
-        F.count_if(F.col("assumption_basis").isNull()).alias("basis_not_null"),
-        F.count_if(rate.isNotNull() & ((rate < 0) | (rate > 1))).alias("rate_between_0_and_1"),
+        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast(T.LongType()).alias("c0"))
     )
-    both = per_key.crossJoin(checks)
-    stacked = ", ".join(f"'{c}', {c}" for c in CONSTRAINTS)
-    return both.selectExpr(f"stack({len(CONSTRAINTS)}, {stacked}) AS (`constraint`, violating_rows)").select(
+    checks = []
+    for column in not_null.values():
+        checks.append(F.count_if(F.col(column).isNull()))
+    for column, low, high in ranges.values():
+        c = F.col(column)
+        checks.append(F.count_if(c.isNotNull() & ((c < F.lit(low)) | (c > F.lit(high)))))
+    names = [unique_name, *not_null, *ranges]
+    counted = per_key.crossJoin(df.agg(*[c.alias(f"c{i + 1}") for i, c in enumerate(checks)]))
+    stacked = ", ".join(f"'{name}', c{i}" for i, name in enumerate(names))
+    return counted.selectExpr(f"stack({len(names)}, {stacked}) AS (`constraint`, violating_rows)").select(
         F.col("constraint"), F.col("violating_rows").cast(T.LongType())
     )
 
 
+def margin_constraint_violations(margins: DataFrame) -> DataFrame:
+    """The margin table's constraints: unique, non-NULL department; rate and basis present; rate in [0, 1]."""
+    return constraint_violations(
+        margins,
+        key="department",
+        not_null={
+            "department_not_null": "department",
+            "rate_not_null": "estimated_margin_rate",
+            "basis_not_null": "assumption_basis",
+        },
+        ranges={"rate_between_0_and_1": ("estimated_margin_rate", 0, 1)},
+        unique_name="department_unique",
+    )
+
+
 class ConstraintViolation(ValueError):
     """Raised when a table breaks its declared constraints and must not be written."""

@@ -202,6 +202,10 @@ def refresh_store_lookup(transactions: DataFrame, seed_lookup: DataFrame, layout
         seed_lookup.select(*[f.name for f in STORE_LOOKUP_SCHEMA.fields]).write.mode("overwrite").parquet(path)
     current = spark.read.schema(STORE_LOOKUP_SCHEMA).parquet(path)
     additions = materialize(lookups.new_store_rows(transactions, current))
+    refreshed = current.unionByName(additions)
+    violations = lookups.constraint_violations(refreshed, "store_id", {"store_id_not_null": "store_id"}, {})
+    if violations.where(F.col("violating_rows") > 0).limit(1).count() > 0:
+        raise lookups.ConstraintViolation("the refreshed store lookup would repeat or lack store ids")
     additions.write.mode("append").parquet(path)
     return spark.read.schema(STORE_LOOKUP_SCHEMA).parquet(path)
 
