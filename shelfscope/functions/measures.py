@@ -8,7 +8,7 @@ basket or a household spans many departments, weeks and stores.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +19,35 @@ MATCHED = "Has demographic match"
 UNMATCHED = "No demographic match"
 
 
-def _base(null_as_zero: bool) -> dict[str, Column]:
-    sales = F.coalesce(F.col("sales_value"), F.lit(0)) if null_as_zero else F.col("sales_value")
-    units = F.coalesce(F.col("quantity"), F.lit(0)) if null_as_zero else F.col("quantity")
-    return {
-        "total_sales": F.sum(sales),
-        "units_sold": F.sum(units),
-        "basket_count": F.count_distinct(F.col("basket_id")),
-        "transaction_rows": F.count(F.lit(1)),
-        "total_discount_amount": F.sum("total_discount_amount"),
-        "retail_discount_amount": F.sum("retail_discount_amount"),
-        "coupon_discount_amount": F.sum("coupon_discount_amount"),
-        "coupon_match_discount_amount": F.sum("coupon_match_discount_amount"),
-        "estimated_gross_shelf_value": F.sum("estimated_gross_shelf_value"),
-        "estimated_gross_margin": F.sum("estimated_gross_margin"),
-        "household_count": F.count_distinct(F.col("household_key")),
-        "store_count": F.count_distinct(F.col("store_id")),
-        "product_count": F.count_distinct(F.col("product_id")),
-        "discounted_transaction_rows": F.count_if(F.col("total_discount_amount") > 0),
-        "flagged_transaction_rows": F.count_if(F.col("row_quality_flag") != F.lit("OK")),
-        "matched_household_count": F.count_distinct(
-            F.when(F.col("demographic_match_status") == F.lit(MATCHED), F.col("household_key"))
-        ),
-    }
+def _sales(null_as_zero: bool) -> Column:
+    return F.coalesce(F.col("sales_value"), F.lit(0)) if null_as_zero else F.col("sales_value")
+
+
+def _units(null_as_zero: bool) -> Column:
+    return F.coalesce(F.col("quantity"), F.lit(0)) if null_as_zero else F.col("quantity")
+
+
+# Base aggregates over fact lines, by name; each takes ``null_as_zero``.
+BASE: dict[str, Callable[[bool], Column]] = {
+    "total_sales": lambda z: F.sum(_sales(z)),
+    "units_sold": lambda z: F.sum(_units(z)),
+    "basket_count": lambda z: F.count_distinct(F.col("basket_id")),
+    "transaction_rows": lambda z: F.count(F.lit(1)),
+    "total_discount_amount": lambda z: F.sum("total_discount_amount"),
+    "retail_discount_amount": lambda z: F.sum("retail_discount_amount"),
+    "coupon_discount_amount": lambda z: F.sum("coupon_discount_amount"),
+    "coupon_match_discount_amount": lambda z: F.sum("coupon_match_discount_amount"),
+    "estimated_gross_shelf_value": lambda z: F.sum("estimated_gross_shelf_value"),
+    "estimated_gross_margin": lambda z: F.sum("estimated_gross_margin"),
+    "household_count": lambda z: F.count_distinct(F.col("household_key")),
+    "store_count": lambda z: F.count_distinct(F.col("store_id")),
+    "product_count": lambda z: F.count_distinct(F.col("product_id")),
+    "discounted_transaction_rows": lambda z: F.count_if(F.col("total_discount_amount") > 0),
+    "flagged_transaction_rows": lambda z: F.count_if(F.col("row_quality_flag") != F.lit("OK")),
+    "matched_household_count": lambda z: F.count_distinct(
+        F.when(F.col("demographic_match_status") == F.lit(MATCHED), F.col("household_key"))
+    ),
+}
 
 
 # name -> (numerator, denominator, places, numerator scale, denominator scale)
@@ -140,12 +146,11 @@ def aggregate_measures(
     do, so their totals are never NULL.  Without grouping keys the result is
     one row, also over an empty input (counts 0, sums and ratios NULL).
     """
-    unknown = [n for n in names if n not in RATIOS and n not in _base(False)]
+    unknown = [n for n in names if n not in RATIOS and n not in BASE]
     if unknown:
         raise ValueError(f"unknown measures: {unknown}")
-    base = _base(null_as_zero)
     needed = _base_needed(names)
-    aggs = [base[n].alias(n) for n in needed]
+    aggs = [BASE[n](null_as_zero).alias(n) for n in needed]
     grouped = lines.groupBy(*by).agg(*aggs) if by else lines.agg(*aggs)
     keys = [F.col(f"`{k}`") for k in grouped.columns[: len(by)]]
     return grouped.select(*keys, *measure_columns(names))

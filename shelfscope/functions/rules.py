@@ -57,8 +57,16 @@ def _matches(label: Column, fragments: tuple[str, ...]) -> Column:
     return cond
 
 
-def margin_rate(label: Column, rules=RATE_RULES, default=DEFAULT_RATE) -> Column:
-    """Rate of a cleaned department label as ``DECIMAL(5,4)``."""
+def margin_rate(label: Column | str, rules=RATE_RULES, default=DEFAULT_RATE) -> Column:
+    """Rate of a cleaned department label as ``DECIMAL(5,4)``.
+
+    Given a column name, the rule chain is one SQL expression (planned in a
+    single call); given a Column, it is built from Column operations.
+    """
+    if isinstance(label, str) and rules is RATE_RULES and default == DEFAULT_RATE:
+        return F.expr(margin_rate_sql(f"`{label}`"))
+    if isinstance(label, str):
+        label = F.col(label)
     expr = None
     for fragments, rate in rules:
         value = F.lit(rate).cast(T.DecimalType(5, 4))

@@ -255,7 +255,7 @@ def rule_rates(products_dim: DataFrame) -> DataFrame:
     rules, so this equals joining it, without building and shipping it.
     """
     return products_dim.select(
-        "product_id", "department", margin_rate(F.col("department")).alias("estimated_margin_rate")
+        "product_id", "department", margin_rate("department").alias("estimated_margin_rate")
     )
 
 

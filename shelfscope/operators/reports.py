@@ -8,8 +8,6 @@ rows (for a parent group), never a window over fact lines.
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,7 +160,7 @@ def promotion_review(products: DataFrame) -> DataFrame:
 
 
 def _shopping_star(star: Star) -> Star:
-    return dataclasses.replace(star, fact=star.fact.where(F.col("household_key").isNotNull()))
+    return star.replace(fact=star.fact.where(F.col("household_key").isNotNull()))
 
 
 SEGMENT_MEASURES = [

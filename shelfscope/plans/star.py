@@ -12,8 +12,7 @@ only the dimensions a request names are joined.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,40 +32,66 @@ DIM_KEYS: dict[str, list[str]] = {
 }
 
 
-@dataclass(frozen=True)
 class Star:
-    fact: DataFrame
-    products: DataFrame
-    households: DataFrame
-    stores: DataFrame
-    calendar: DataFrame
-    margins: DataFrame
+    """The fact, the four dimensions and the margin table of one model.
+
+    Parts are given as DataFrames or as functions that build them; a part
+    is built the first time it is used, so a report touching only the fact
+    never plans the dimensions it does not join.
+    """
+
+    PARTS = ("fact", "products", "households", "stores", "calendar", "margins")
+
+    def __init__(self, **parts: DataFrame | Callable[[], DataFrame]):
+        unknown = set(parts) - set(self.PARTS)
+        if unknown:
+            raise ValueError(f"unknown star parts: {sorted(unknown)}")
+        self._parts = dict(parts)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        parts = self.__dict__.get("_parts", {})
+        if name not in parts:
+            raise AttributeError(name)
+        part = parts[name]
+        if not isinstance(part, DataFrame):
+            part = part()
+            parts[name] = part
+        return part
 
     def dimension(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replace(self, **changes: DataFrame | Callable[[], DataFrame]) -> "Star":
+        return Star(**{**self._parts, **changes})
+
 
 def build_star(raw: RawTables, store_lookup: DataFrame | None = None, margins: DataFrame | None = None) -> Star:
     """Build the star from raw tables.
 
     ``store_lookup`` is the refreshed lookup (by default the raw lookup plus
     the missing trading stores); ``margins`` defaults to the rule-based
-    margin table derived from the products.
+    margin table derived from the products, whose rates the fact then takes
+    from the rules directly.
     """
     products_dim = model.dim_product(raw.products)
     if margins is None:
         fact = model.fact_sales(raw.transactions, products_dim)
-        margins = lookups.margin_assumptions(raw.products)
+        margin_table: DataFrame | Callable[[], DataFrame] = lambda: lookups.margin_assumptions(raw.products)
     else:
         fact = model.fact_sales(raw.transactions, products_dim, margins, broadcast_margins=fits_broadcast(margins))
-    lookup = store_lookup if store_lookup is not None else lookups.store_lookup_refresh(raw.transactions, raw.stores)
+        margin_table = margins
+
+    def stores() -> DataFrame:
+        lookup = store_lookup if store_lookup is not None else lookups.store_lookup_refresh(raw.transactions, raw.stores)
+        return model.dim_store(lookup)
+
     return Star(
         fact=fact,
         products=products_dim,
-        households=model.dim_household(raw.transactions, raw.demographics),
-        stores=model.dim_store(lookup),
-        calendar=model.dim_calendar(raw.transactions),
-        margins=margins,
+        households=lambda: model.dim_household(raw.transactions, raw.demographics),
+        stores=stores,
+        calendar=lambda: model.dim_calendar(raw.transactions),
+        margins=margin_table,
     )
 
 

@@ -31,8 +31,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables at least this large are spread over all cores when their files
-# offer fewer splits than there are cores.
+# Single-file tables at least this large are spread over all cores.
 SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
@@ -42,26 +41,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_scan(df, table_path(data_dir, name))
 
 
-def _content_bytes(spark: SparkSession, path: str) -> int:
+def _single_file_bytes(spark: SparkSession, path: str) -> int | None:
+    """Size of ``path`` when it is one file, None when it is a folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return None if status.isDirectory() else status.getLen()
 
 
 def spread_scan(df: DataFrame, path: str) -> DataFrame:
-    """Spread a large scan that arrives in fewer splits than there are cores.
+    """Spread a large table stored as a single file over all cores.
 
-    A Parquet file written as one row group can only be read by one task,
-    which would run every line-level step before the first shuffle on one
-    core.  Such a scan is redistributed round-robin; a table stored as many
-    files or row groups (the normal case on a cluster) is left as it is.
+    A Parquet file is read one row group per task, so a single file written
+    as one row group would run every line-level step before the first
+    shuffle on one core.  Such a scan is redistributed round-robin.  Tables
+    stored as folders of files (the normal case on a cluster) are left as
+    they are; deciding costs one file-status call, no planning.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _content_bytes(spark, path) < SPREAD_MIN_BYTES:
+    size = _single_file_bytes(spark, path)
+    if size is None or size < SPREAD_MIN_BYTES:
         return df
-    return df.repartition(cores)
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
