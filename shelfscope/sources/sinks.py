@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfscope.sources.tables import materialize
 
@@ -25,11 +24,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
 def append_batch(df: DataFrame, table: str, batch_column: str = "load_id") -> tuple[str, DataFrame]:
     """Append ``df`` to ``table`` as a new batch folder; return (batch id, the batch as read back)."""
     spark = df.sparkSession

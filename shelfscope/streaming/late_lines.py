@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 from shelfscope.sources.sinks import path_exists
 from shelfscope.streaming.incremental import BATCH_COLUMN
 
-EPOCH_DAY = "1970-01-01"
-
-
 def day_clock(day: F.Column) -> F.Column:
     """Event time of a retail day."""
     return F.timestamp_seconds(day.cast(T.LongType()) * F.lit(86400))
