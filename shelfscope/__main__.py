@@ -17,7 +17,7 @@ from shelfscope.plans import runners
 from shelfscope.session import build_session
 from shelfscope.streaming import jobs as streaming_jobs
 
-HELPERS = {"raw_tables", "star_of", "layout_of", "deliveries_of"}
+HELPERS = {"raw_tables", "star_of", "layout_of", "deliveries_of", "product_rates"}
 
 
 def available_jobs() -> dict:
