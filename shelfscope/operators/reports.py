@@ -494,3 +494,110 @@ FLAG_BREAKDOWN_SQL = f"""
 WITH {_FACT}
 SELECT row_quality_flag, {measures_sql(["transaction_rows", "total_sales", "units_sold"])} FROM fact GROUP BY 1
 """
+
+
+# Basket sizes and purchase cycles -------------------------------------------
+
+# Basket size bands: (label, lowest line count or spend included).  A basket
+# falls in the last band whose lower bound it reaches.
+LINE_BANDS = [("1 line", 1), ("2-4 lines", 2), ("5-9 lines", 5), ("10-19 lines", 10), ("20+ lines", 20)]
+SPEND_BANDS = [("under 10", None), ("10-25", 10), ("25-50", 25), ("50-100", 50), ("100+", 100)]
+
+
+def _band(value: Column, bands: list[tuple[str, object]]) -> Column:
+    expr = F.lit(bands[0][0])
+    for label, low in bands[1:]:
+        expr = F.when(value >= F.lit(low), F.lit(label)).otherwise(expr)
+    return expr
+
+
+def basket_size_distribution(fact: DataFrame) -> DataFrame:
+    """Baskets by line-count band and spend band, with their sales and share of baskets.
+
+    Lines are first reduced to one row per basket (the basket summary), so
+    the banding and the share run over baskets, not lines.  Lines without a
+    basket are left out.
+    """
+    baskets = (
+        fact.where(F.col("basket_id").isNotNull())
+        .groupBy("basket_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce(F.col("sales_value"), F.lit(0))).alias("sales"))
+    )
+    banded = baskets.select(
+        _band(F.col("lines"), LINE_BANDS).alias("line_band"),
+        _band(F.col("sales"), SPEND_BANDS).alias("spend_band"),
+        "sales",
+    )
+    per_band = banded.groupBy("line_band", "spend_band").agg(
+        F.count(F.lit(1)).alias("basket_count"), F.sum("sales").cast(T.DecimalType(22, 2)).alias("total_sales")
+    )
+    total = per_band.agg(F.sum("basket_count").alias("_all"))
+    return per_band.crossJoin(F.broadcast(total)).select(
+        "line_band",
+        "spend_band",
+        "basket_count",
+        "total_sales",
+        ratio(F.col("basket_count"), F.col("_all"), 4, 0, 0).alias("share_of_baskets"),
+    )
+
+
+def household_purchase_cycle(transactions: DataFrame) -> DataFrame:
+    """Per household: visit days, first and last, median gap between visits, days since the last.
+
+    Visits are the distinct days a household shopped, so each household has
+    at most one row per retail day and the window that finds the gaps stays
+    small however many lines a household has.  The median gap is NULL with
+    fewer than two visit days; days since the last visit count from the
+    latest day in the data.
+    """
+    days = (
+        transactions.where(F.col("household_key").isNotNull() & F.col("day").isNotNull())
+        .select("household_key", "day")
+        .distinct()
+    )
+    gaps = days.withColumn(
+        "gap", F.col("day") - F.lag("day").over(Window.partitionBy("household_key").orderBy("day"))
+    )
+    per_household = gaps.groupBy("household_key").agg(
+        F.count(F.lit(1)).alias("visit_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.median("gap").alias("median_gap_days"),
+    )
+    latest = days.agg(F.max("day").alias("_latest"))
+    return per_household.crossJoin(F.broadcast(latest)).select(
+        "household_key",
+        "visit_days",
+        "first_day",
+        "last_day",
+        F.col("median_gap_days").cast(T.DoubleType()).alias("median_gap_days"),
+        (F.col("_latest") - F.col("last_day")).alias("days_since_last_visit"),
+    )
+
+
+def _band_sql(value: str, bands: list[tuple[str, object]]) -> str:
+    parts = " ".join(f"WHEN {value} >= {low} THEN '{label}'" for label, low in reversed(bands[1:]))
+    return f"(CASE {parts} ELSE '{bands[0][0]}' END)"
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {_FACT},
+b AS (SELECT basket_id, count(*) AS lines, sum(coalesce(sales_value, 0)) AS sales
+      FROM fact WHERE basket_id IS NOT NULL GROUP BY basket_id),
+g AS (SELECT {_band_sql('lines', LINE_BANDS)} AS line_band, {_band_sql('sales', SPEND_BANDS)} AS spend_band,
+             count(*) AS basket_count, CAST(sum(sales) AS DECIMAL(22,2)) AS total_sales
+      FROM b GROUP BY 1, 2)
+SELECT line_band, spend_band, basket_count, total_sales,
+       {ratio_sql('basket_count', '(SELECT sum(basket_count) FROM g)', 4, 0, 0)} AS share_of_baskets
+FROM g
+"""
+
+HOUSEHOLD_PURCHASE_CYCLE_SQL = """
+WITH d AS (SELECT DISTINCT household_key, day FROM transaction_data
+           WHERE household_key IS NOT NULL AND day IS NOT NULL),
+g AS (SELECT household_key, day, day - lag(day) OVER (PARTITION BY household_key ORDER BY day) AS gap FROM d)
+SELECT household_key, count(*) AS visit_days, min(day) AS first_day, max(day) AS last_day,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days,
+       (SELECT max(day) FROM d) - max(day) AS days_since_last_visit
+FROM g GROUP BY household_key
+"""

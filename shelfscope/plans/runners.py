@@ -411,3 +411,11 @@ def promotion_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_of(spark, data_dir)
     return analyses.unit_price_comparison(star.fact, star.products)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(star_of(spark, data_dir).fact)
+
+
+def household_purchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.household_purchase_cycle(raw_tables(spark, data_dir).transactions)

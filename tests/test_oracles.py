@@ -108,6 +108,8 @@ REPORT_CASES = {
         "household_department_share",
         "calendar_conflicts",
         "flag_breakdown",
+        "basket_size_distribution",
+        "household_purchase_cycle",
     ]
 }
 REPORT_CASES["unit_price_comparison"] = (runners.unit_price_comparison, analyses.UNIT_PRICE_COMPARISON_SQL)
