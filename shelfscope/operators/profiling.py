@@ -645,3 +645,50 @@ QUALITY_SUMMARY_SQL = " UNION ALL ".join(
     ]
 )
 
+
+
+def store_lookup_quality(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every store of the lookup or the lines, with its first quality issue.
+
+    Issues, first match: 'missing from lookup', 'never trades', 'blank
+    label', 'custom label' (anything but ``Store <id>``), else 'OK'.  Lines
+    are counted per store before the join, so a busy store costs one row.
+    """
+    trading = (
+        transactions.where(F.col("store_id").isNotNull())
+        .groupBy("store_id")
+        .agg(_rows().alias("transaction_rows"))
+    )
+    listed = stores.select("store_id", "store_label", F.lit(True).alias("_listed"))
+    joined = trading.join(listed, "store_id", "full")
+    label = F.trim(F.col("store_label"))
+    rows = F.coalesce(F.col("transaction_rows"), F.lit(0)).cast(T.LongType())
+    issue = (
+        F.when(F.col("_listed").isNull(), F.lit("missing from lookup"))
+        .when(rows == 0, F.lit("never trades"))
+        .when(label.isNull() | (label == ""), F.lit("blank label"))
+        .when(label != F.concat(F.lit("Store "), F.col("store_id").cast("string")), F.lit("custom label"))
+        .otherwise(F.lit("OK"))
+    )
+    return joined.select(
+        "store_id",
+        F.col("_listed").isNotNull().alias("in_lookup"),
+        rows.alias("transaction_rows"),
+        "store_label",
+        issue.alias("issue"),
+    )
+
+
+STORE_LOOKUP_QUALITY_SQL = """
+WITH t AS (SELECT store_id, count(*) AS n FROM transaction_data WHERE store_id IS NOT NULL GROUP BY store_id),
+j AS (SELECT coalesce(t.store_id, s.store_id) AS store_id, s.store_id IS NOT NULL AS in_lookup,
+             coalesce(t.n, 0) AS transaction_rows, s.store_label
+      FROM t FULL OUTER JOIN store_lookup s ON t.store_id = s.store_id)
+SELECT store_id, in_lookup, transaction_rows, store_label,
+       CASE WHEN NOT in_lookup THEN 'missing from lookup'
+            WHEN transaction_rows = 0 THEN 'never trades'
+            WHEN store_label IS NULL OR trim(store_label, ' ') = '' THEN 'blank label'
+            WHEN trim(store_label, ' ') <> 'Store ' || CAST(store_id AS VARCHAR) THEN 'custom label'
+            ELSE 'OK' END AS issue
+FROM j
+"""

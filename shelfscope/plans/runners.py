@@ -419,3 +419,8 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_purchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.household_purchase_cycle(raw_tables(spark, data_dir).transactions)
+
+
+def store_lookup_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return profiling.store_lookup_quality(raw.transactions, raw.stores)

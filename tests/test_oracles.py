@@ -35,6 +35,7 @@ CASES = {
     "raw_department_sales": (runners.raw_department_sales, profiling.RAW_DEPARTMENT_SALES_SQL),
     "table_inventory": (runners.table_inventory, profiling.TABLE_INVENTORY_SQL),
     "quality_summary": (runners.quality_summary, profiling.QUALITY_SUMMARY_SQL),
+    "store_lookup_quality": (runners.store_lookup_quality, profiling.STORE_LOOKUP_QUALITY_SQL),
     "fact_sales": (runners.fact_sales, model.FACT_SALES_SQL),
     "dim_product": (runners.dim_product, model.DIM_PRODUCT_SQL),
     "dim_demographics": (runners.dim_demographics, model.DIM_DEMOGRAPHICS_SQL),
