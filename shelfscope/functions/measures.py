@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.functions.arithmetic import ratio, ratio_sql
 
@@ -117,6 +118,19 @@ def _base_needed(names: Iterable[str]) -> list[str]:
     return needed
 
 
+# Output types of the money measures, whatever precision their inputs had
+# (sums of partial sums widen the decimal type).
+MONEY_TYPES: dict[str, T.DecimalType] = {
+    "total_sales": T.DecimalType(22, 2),
+    "total_discount_amount": T.DecimalType(24, 2),
+    "retail_discount_amount": T.DecimalType(24, 2),
+    "coupon_discount_amount": T.DecimalType(24, 2),
+    "coupon_match_discount_amount": T.DecimalType(24, 2),
+    "estimated_gross_shelf_value": T.DecimalType(25, 2),
+    "estimated_gross_margin": T.DecimalType(28, 2),
+}
+
+
 def measure_columns(names: Sequence[str]) -> list[Column]:
     """Columns computing ``names`` over a row of base aggregates."""
     out = []
@@ -129,6 +143,8 @@ def measure_columns(names: Sequence[str]) -> list[Column]:
                 else F.col(num)
             )
             out.append(ratio(num_col, F.col(den), places, ns, ds).alias(name))
+        elif name in MONEY_TYPES:
+            out.append(F.col(name).cast(MONEY_TYPES[name]).alias(name))
         else:
             out.append(F.col(name))
     return out

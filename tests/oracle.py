@@ -10,11 +10,32 @@ import duckdb
 TABLES = ["transaction_data", "product", "hh_demographic", "store_lookup", "csv_deliveries"]
 
 
-def duckdb_rows(data_dir: str, sql: str):
+def _connect(data_dir: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return [tuple(r) for r in con.sql(sql).fetchall()]
+    return con
+
+
+def duckdb_rows(data_dir: str, sql: str):
+    return [tuple(r) for r in _connect(data_dir).sql(sql).fetchall()]
+
+
+def duckdb_schema(data_dir: str, sql: str):
+    rel = _connect(data_dir).sql(sql)
+    return list(zip(rel.columns, [str(t).upper() for t in rel.types]))
+
+
+_SPARK_TO_DUCK = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE",
+                  "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP"}
+
+
+def spark_schema(df):
+    out = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        out.append((f.name, t.upper() if t.startswith("decimal") else _SPARK_TO_DUCK.get(t, t.upper())))
+    return out
 
 
 def _norm(v):
@@ -41,6 +62,7 @@ def spark_rows(df):
 
 
 def assert_same(df, data_dir, sql, drop=()):
+    assert spark_schema(df) == duckdb_schema(data_dir, sql), "column names or types differ"
     got = normalize(spark_rows(df), drop)
     want = normalize(duckdb_rows(data_dir, sql), drop)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"

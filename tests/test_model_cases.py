@@ -294,3 +294,15 @@ def test_bad_csv_lines_refuse_their_file(spark):
         'A "B", C', None, "", "x", "  ")
     bad = {(r["file_name"], r["line_no"]) for r in dl.quarantined_lines(deliveries).collect()}
     assert bad == {("transaction_data_b.csv", 2), ("transaction_data_c.csv", 2), ("transaction_data_d.csv", 2)}
+
+
+def test_rows_without_margin_catches_a_fact_without_fallback(raw):
+    from shelfscope.operators import validation
+
+    fact = build_star(raw).fact
+    assert validation.rows_without_margin(fact).collect()[0][0] == 0
+    # A fact built without the fallback rate leaves the orphan product's line without one.
+    broken = fact.withColumn(
+        "estimated_margin_rate", F.when(F.col("department").isNotNull(), F.col("estimated_margin_rate"))
+    )
+    assert validation.rows_without_margin(broken).collect()[0][0] == 1
