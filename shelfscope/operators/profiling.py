@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -353,7 +354,7 @@ def table_inventory(spark: SparkSession, data_dir: str, names: Sequence[str] = (
         try:
             df = spark.read.parquet(path)
             actual = [(f.name, f.dataType) for f in df.schema.fields]
-        except Exception:
+        except AnalysisException:
             parts.append(spark.createDataFrame([(name, False, None, False, None)], schema))
             continue
         declared = [(f.name, f.dataType) for f in RAW_SCHEMAS[name].fields]
