@@ -413,13 +413,15 @@ def _as_metrics(one_row: DataFrame, section: str, columns: Sequence[str], prefix
 
 
 def quality_summary(
-    transactions: DataFrame, products: DataFrame, demographics: DataFrame, stores: DataFrame,
-    inventory: DataFrame,
+    transactions: DataFrame, products: DataFrame, demographics: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """The main profiling results as one long ``section, metric, value`` table.
 
-    The one-row transaction profiles are computed in a single scan, as are
-    the product ones; values are rendered as text (decimals with two places).
+    All one-row transaction profiles, the transaction row count and the
+    distinct trading stores come from a single aggregation over the
+    transaction table; only the orphan and coverage checks, which need
+    joins, scan it again.  Values are rendered as text (decimals with two
+    places).
     """
     sections = {
         "transaction_nulls": transaction_null_columns(),
@@ -427,7 +429,11 @@ def quality_summary(
         "discount_signs": discount_sign_columns(),
         "time_range": time_range_columns(),
     }
-    wide = transactions.agg(*[c.alias(f"{s}__{n}") for s, cols in sections.items() for n, c in cols.items()])
+    extra = {"rows": _rows(), "stores": F.count_distinct(F.col("store_id"))}
+    wide = transactions.agg(
+        *[c.alias(f"{s}__{n}") for s, cols in sections.items() for n, c in cols.items()],
+        *[c.alias(f"tx__{n}") for n, c in extra.items()],
+    )
     parts = [
         _as_metrics(wide.select(*[F.col(f"{s}__{n}").alias(n) for n in cols]), s, list(cols))
         for s, cols in sections.items()
@@ -446,18 +452,16 @@ def quality_summary(
     coverage = household_coverage(transactions, demographics)
     parts.append(_as_metrics(coverage, "household_coverage", coverage.columns))
     parts.append(_as_metrics(hierarchy_cardinality(products), "hierarchy_cardinality", list(hierarchy_columns())))
-    parts.append(
-        inventory.select(
-            F.lit("table_inventory").alias("section"),
-            F.concat(F.col("table_name"), F.lit(".row_count")).alias("metric"),
-            F.col("row_count").cast("string").alias("value"),
-        )
-    )
-    parts.append(
-        store_reconciliation(transactions, stores).select(
-            F.lit("store_reconciliation").alias("section"), F.col("metric"), F.col("value").cast("string").alias("value")
-        )
+    counts = wide.select(F.col("tx__rows").alias("transaction_data"))
+    for name, df in [("product", products), ("hh_demographic", demographics), ("store_lookup", stores)]:
+        counts = counts.crossJoin(df.agg(_rows().alias(name)))
+    parts.append(_as_metrics(counts, "table_inventory", list(counts.columns)).withColumn(
+        "metric", F.concat(F.col("metric"), F.lit(".row_count"))
+    ))
+    reconciliation = wide.select(F.col("tx__stores").alias("distinct_transaction_stores")).crossJoin(
+        stores.agg(_rows().alias("store_lookup_rows"))
     )
+    parts.append(_as_metrics(reconciliation, "store_reconciliation", list(reconciliation.columns)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

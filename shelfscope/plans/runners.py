@@ -135,9 +135,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
-    return profiling.quality_summary(
-        raw.transactions, raw.products, raw.demographics, raw.stores, profiling.table_inventory(spark, data_dir)
-    )
+    return profiling.quality_summary(raw.transactions, raw.products, raw.demographics, raw.stores)
 
 
 # The star model.
