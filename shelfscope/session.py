@@ -34,3 +34,24 @@ def build_session(
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def cluster_settings(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Session settings sized for a cluster run over ``input_bytes`` of Parquet.
+
+    The initial shuffle partition count allows about 1 GiB of input per
+    partition and at least four per core; adaptive execution then merges
+    small partitions up to 256 MiB (by size, not by parallelism) and splits
+    skewed join partitions.  Scans read up to 512 MiB per task.
+    """
+    gib = 1024**3
+    partitions = max(total_cores * 4, input_bytes // gib)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024**2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024**2),
+    }
