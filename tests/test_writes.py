@@ -123,3 +123,13 @@ def test_table_inventory_reports_a_missing_table(spark, scratch_dir, data_dir):
     missing = rows["no_such_table"]
     assert not missing["is_present"] and not missing["schema_matches"] and missing["row_count"] is None
 
+
+
+def test_publish_without_writing_gives_the_same_counts(spark, scratch_dir, data_dir):
+    raw = RawTables.load(spark, data_dir)
+    lazy_layout = loading.Layout(os.path.join(scratch_dir, "publish-lazy"))
+    lazy = _rows(publish.relation_counts(publish.publish_analytics(raw, lazy_layout, materialize=False)))
+    assert not os.path.exists(os.path.join(lazy_layout.root, "analytics"))
+    written_layout = loading.Layout(os.path.join(scratch_dir, "publish-written"))
+    written = _rows(publish.relation_counts(publish.publish_analytics(raw, written_layout)))
+    assert lazy == written
