@@ -601,3 +601,54 @@ SELECT household_key, count(*) AS visit_days, min(day) AS first_day, max(day) AS
        (SELECT max(day) FROM d) - max(day) AS days_since_last_visit
 FROM g GROUP BY household_key
 """
+
+
+def department_mix_shift(star: Star) -> DataFrame:
+    """Per household and department: sales and share of the household's spend in years 1 and 2.
+
+    Lines without a household or outside retail years 1 and 2 are left out.
+    Shares are of the household's sales in the same year (4 places, NULL
+    when that is 0 or NULL); ``share_change`` is year 2's share minus year
+    1's.  The shares are windows over (household, department) rows, one per
+    department a household bought from.
+    """
+    lines = with_calendar(star.fact.where(F.col("household_key").isNotNull())).where(
+        F.col("retail_year").isin(1, 2)
+    )
+    year = F.col("retail_year")
+    per_pair = (
+        lines.withColumn("department", _department())
+        .groupBy("household_key", "department")
+        .agg(
+            F.sum(F.when(year == 1, F.col("sales_value"))).cast(T.DecimalType(22, 2)).alias("year_1_sales"),
+            F.sum(F.when(year == 2, F.col("sales_value"))).cast(T.DecimalType(22, 2)).alias("year_2_sales"),
+        )
+    )
+    household = Window.partitionBy("household_key")
+    shares = per_pair.select(
+        "household_key",
+        "department",
+        "year_1_sales",
+        "year_2_sales",
+        ratio(F.col("year_1_sales"), F.sum("year_1_sales").over(household), 4, 2, 2).alias("year_1_share"),
+        ratio(F.col("year_2_sales"), F.sum("year_2_sales").over(household), 4, 2, 2).alias("year_2_share"),
+    )
+    return shares.withColumn(
+        "share_change", (F.col("year_2_share") - F.col("year_1_share")).cast(T.DecimalType(18, 4))
+    )
+
+
+DEPARTMENT_MIX_SHIFT_SQL = f"""
+WITH {_FACT}, {_CAL},
+g AS (SELECT f.household_key, {_DEPT} AS department,
+             CAST(sum(CASE WHEN c.retail_year = 1 THEN f.sales_value END) AS DECIMAL(22,2)) AS year_1_sales,
+             CAST(sum(CASE WHEN c.retail_year = 2 THEN f.sales_value END) AS DECIMAL(22,2)) AS year_2_sales
+      FROM fact f JOIN cal c ON f.day = c.day AND f.week_no = c.week_no
+      WHERE f.household_key IS NOT NULL AND c.retail_year IN (1, 2) GROUP BY 1, 2),
+s AS (SELECT *, {ratio_sql('year_1_sales', 'sum(year_1_sales) OVER (PARTITION BY household_key)', 4, 2, 2)} AS year_1_share,
+             {ratio_sql('year_2_sales', 'sum(year_2_sales) OVER (PARTITION BY household_key)', 4, 2, 2)} AS year_2_share
+      FROM g)
+SELECT household_key, department, year_1_sales, year_2_sales, year_1_share, year_2_share,
+       CAST(year_2_share - year_1_share AS DECIMAL(18,4)) AS share_change
+FROM s
+"""

@@ -422,3 +422,7 @@ def household_purchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_lookup_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return profiling.store_lookup_quality(raw.transactions, raw.stores)
+
+
+def department_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.department_mix_shift(star_of(spark, data_dir))

@@ -111,6 +111,7 @@ REPORT_CASES = {
         "flag_breakdown",
         "basket_size_distribution",
         "household_purchase_cycle",
+        "department_mix_shift",
     ]
 }
 REPORT_CASES["unit_price_comparison"] = (runners.unit_price_comparison, analyses.UNIT_PRICE_COMPARISON_SQL)
