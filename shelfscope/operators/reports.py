@@ -130,11 +130,16 @@ def weekday_sales(star: Star) -> DataFrame:
     return aggregate_measures(_calendar_lines(star), names, ["retail_day_of_week"])
 
 
-def daypart_sales(fact: DataFrame) -> DataFrame:
-    """Sales and baskets by hour of the day (HHMM time divided by 100)."""
+def daypart_sales(fact: DataFrame, by: tuple[str, ...] = ("hour_of_day",)) -> DataFrame:
+    """Sales and baskets by hour of the day (HHMM time divided by 100), optionally per store."""
     lines = fact.withColumn("hour_of_day", F.expr("trans_time div 100").cast(T.IntegerType()))
     names = ["transaction_rows", "total_sales", "basket_count", "average_basket_value"]
-    return aggregate_measures(lines, names, ["hour_of_day"])
+    return aggregate_measures(lines, names, list(by))
+
+
+def store_hour_sales(fact: DataFrame) -> DataFrame:
+    """Lines, sales, baskets and basket value per store and hour of the day (the staffing view)."""
+    return daypart_sales(fact, ("store_id", "hour_of_day"))
 
 
 DISCOUNT_MEASURES = [
@@ -652,3 +657,11 @@ SELECT household_key, department, year_1_sales, year_2_sales, year_1_share, year
        CAST(year_2_share - year_1_share AS DECIMAL(18,4)) AS share_change
 FROM s
 """
+
+
+STORE_HOUR_SALES_SQL = f"""
+WITH {_FACT}
+SELECT store_id, CAST(trans_time // 100 AS INTEGER) AS hour_of_day,
+       {measures_sql(["transaction_rows", "total_sales", "basket_count", "average_basket_value"])}
+FROM fact GROUP BY 1, 2
+"""

@@ -426,3 +426,7 @@ def store_lookup_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.department_mix_shift(star_of(spark, data_dir))
+
+
+def store_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_hour_sales(star_of(spark, data_dir).fact)

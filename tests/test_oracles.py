@@ -112,6 +112,7 @@ REPORT_CASES = {
         "basket_size_distribution",
         "household_purchase_cycle",
         "department_mix_shift",
+        "store_hour_sales",
     ]
 }
 REPORT_CASES["unit_price_comparison"] = (runners.unit_price_comparison, analyses.UNIT_PRICE_COMPARISON_SQL)
