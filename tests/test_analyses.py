@@ -147,3 +147,19 @@ def test_dimension_sizes_are_parsed_from_cleaned_labels(spark):
     assert got[2] == (None, None)
     assert got[3] == ("ml", Decimal("1500.0000"))
     assert got[4] == (None, None)
+
+
+def test_each_household_sits_in_its_nearest_segment(spark, data_dir):
+    import numpy as np
+
+    rows = runners.household_segment_clusters(spark, data_dir).collect()
+    features = [c for c in rows[0].asDict() if c not in ("household_key", "segment")]
+    x = np.array([[r[c] for c in features] for r in rows], dtype=float)
+    std = x.std(axis=0, ddof=1)
+    std[std == 0] = 1.0
+    z = (x - x.mean(axis=0)) / std
+    labels = np.array([r["segment"] for r in rows])
+    centers = {k: z[labels == k].mean(axis=0) for k in set(labels)}
+    for point, label in zip(z, labels):
+        distances = {k: float(((point - c) ** 2).sum()) for k, c in centers.items()}
+        assert distances[label] <= min(distances.values()) + 1e-6
