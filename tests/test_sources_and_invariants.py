@@ -116,3 +116,19 @@ def test_generalized_report_levels(spark, data_dir):
     per_store = reports.time_performance(star, ("store_id", "retail_year"))
     assert per_store.count() > 0
     assert model.FACT_COLUMNS == star.fact.columns
+
+
+def test_dimension_filters_restrict_the_fact(spark, data_dir):
+    star = runners.star_of(spark, data_dir)
+    names = ["total_sales", "transaction_rows", "basket_count"]
+    by_year = measures(star, names, filters={"calendar": F.col("retail_year") == 1})
+    direct = summaries.kpi_baseline(
+        star.fact.where(F.col("day").isNotNull() & F.col("week_no").isNotNull() & (F.col("week_no") <= 52))
+    ).select(*names)
+    assert _rows(by_year) == _rows(direct)
+    store_ids = [r[0] for r in star.stores.where(F.col("store_label").startswith("Store 1")).select("store_id").collect()]
+    by_store = measures(star, names, filters={"stores": F.col("store_label").startswith("Store 1")})
+    direct = summaries.kpi_baseline(star.fact.where(F.col("store_id").isin(store_ids))).select(*names)
+    assert _rows(by_store) == _rows(direct)
+    grouped = measures(star, ["transaction_rows"], by=["retail_year"])
+    assert grouped.agg(F.sum("transaction_rows")).collect()[0][0] == star.fact.count()
