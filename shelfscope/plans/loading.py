@@ -130,19 +130,19 @@ def ingest_new_files(deliveries: DataFrame, kind: dl.DeliveryKind, layout: Layou
     stats = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"), F.count_if(F.col("is_bad")).alias("bad_lines")
     )
-    verdicts = materialize(
+    file_status = materialize(
         files.join(stats, "file_name", "left").select(
             "file_name",
             F.when(F.coalesce(F.col("bad_lines"), F.lit(0)) == 0, F.lit("LOADED")).otherwise(F.lit("REFUSED")).alias("status"),
             F.coalesce(F.col("data_lines"), F.lit(0)).cast(T.LongType()).alias("data_lines"),
         )
     )
-    loaded_files = broadcast_if_small(verdicts.where(F.col("status") == "LOADED").select("file_name"))
+    loaded_files = broadcast_if_small(file_status.where(F.col("status") == "LOADED").select("file_name"))
     rows = parsed.join(loaded_files, "file_name", "left_semi").select(
         *[f.name for f in kind.schema.fields], "file_name", "line_no"
     )
     overwrite_partitions(rows.withColumn("load_id", _file_batch(F.col("file_name"))), layout.raw(kind.name), "load_id")
-    entries = verdicts.select(
+    entries = file_status.select(
         "file_name",
         "status",
         "data_lines",
