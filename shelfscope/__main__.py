@@ -43,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            summary = (jobs[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:32} {summary}")
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; use --list")

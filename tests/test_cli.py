@@ -7,7 +7,7 @@ from shelfscope import __main__ as cli
 
 def test_lists_every_job(capsys):
     assert cli.main(["--list"]) == 0
-    names = capsys.readouterr().out.split()
+    names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "department_performance" in names and "streaming_weekly_sales" in names
     assert "raw_tables" not in names
 
