@@ -526,3 +526,8 @@ def department_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, sales, baskets and basket value per store and hour of the day (the staffing view)."""
     return reports.store_hour_sales(star_of(spark, data_dir).fact)
+
+
+def household_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend per shopping household, each scored 1 to 5 by quintile."""
+    return analyses.household_rfm_scores(star_of(spark, data_dir).fact)

@@ -163,3 +163,33 @@ def test_each_household_sits_in_its_nearest_segment(spark, data_dir):
     for point, label in zip(z, labels):
         distances = {k: float(((point - c) ** 2).sum()) for k, c in centers.items()}
         assert distances[label] <= min(distances.values()) + 1e-6
+
+
+def test_rfm_scores_match_brute_force_quintiles(spark, data_dir):
+    rows = runners.household_rfm_scores(spark, data_dir).collect()
+    fact = runners.fact_sales(spark, data_dir).where("household_key IS NOT NULL").collect()
+    latest = max(r["day"] for r in fact if r["day"] is not None)
+    by_household = {}
+    for r in fact:
+        h = by_household.setdefault(r["household_key"], {"days": [], "baskets": set(), "sales": Decimal(0)})
+        if r["day"] is not None:
+            h["days"].append(r["day"])
+        if r["basket_id"] is not None:
+            h["baskets"].add(r["basket_id"])
+        h["sales"] += r["sales_value"] or Decimal(0)
+    values = {k: (latest - max(v["days"]) if v["days"] else None, len(v["baskets"]), v["sales"])
+              for k, v in by_household.items()}
+
+    def bounds(xs):
+        xs = sorted(x for x in xs if x is not None)
+        return [xs[math.ceil(q * len(xs)) - 1] for q in analyses.RFM_QUANTILES]
+
+    rb, fb, mb = (bounds([v[i] for v in values.values()]) for i in range(3))
+    assert len(rows) == len(values)
+    for r in rows:
+        rec, freq, mon = values[r["household_key"]]
+        assert (r["recency_days"], r["frequency"], r["monetary"]) == (rec, freq, mon)
+        if rec is not None:
+            assert r["recency_score"] == 5 - sum(rec > b for b in rb)
+        assert r["frequency_score"] == 1 + sum(freq > b for b in fb)
+        assert r["monetary_score"] == 1 + sum(mon > b for b in mb)
