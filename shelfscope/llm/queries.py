@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import byte_bpe, chat, contamination, language, quality, token_files, warc
+from shelfscope.llm import byte_bpe, chat, contamination, language, near_duplicates, neighbours, quality, token_files, warc
 from shelfscope.llm.storage import shared_folder
 
 
@@ -97,3 +97,13 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each that stays."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
