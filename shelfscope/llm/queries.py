@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import byte_bpe, chat, contamination, language, near_duplicates, neighbours, quality, token_files, warc
+from shelfscope.llm import byte_bpe, chat, contamination, language, near_duplicates, neighbours, quality
+from shelfscope.llm import repeated_text, token_files, warc
 from shelfscope.llm.storage import shared_folder
 
 
@@ -107,3 +108,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each that stays."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages seen before are removed."""
+    found = repeated_text.remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
