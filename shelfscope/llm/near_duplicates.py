@@ -3,8 +3,8 @@
 Two permutations make all signature coordinates: one scatters the shingles over a ring, the other,
 turned one step further for each coordinate, ranks them. Documents that agree on a band of coordinates
 are candidates. Copies with equal sets are one candidate, and a bucket first compares its members with
-its smallest id only; what that leaves apart is then compared across the groups found so far, so a large
-family of copies costs one comparison each and no link between groups is lost.
+its smallest id only, so a large family of copies costs one comparison each. What that leaves apart is
+compared across the groups found so far, unless shingles that no other document has rule the pair out.
 """
 
 from __future__ import annotations
@@ -131,6 +131,15 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for a, b in _slices(texts):
+            sets = shingle_sets(texts[a:b])
+            ids = np.repeat(batch.column(0).to_numpy()[a:b], [len(s) for s in sets])
+            yield pa.RecordBatch.from_pydict({"id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked id) and kept.
 
@@ -166,11 +175,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     largest = placed.groupBy("band", "component").count().groupBy("band")
     largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
     placed = stored(placed.join(largest.where("groups > 1"), "band"), folder, "mixed-buckets")
-    apart = placed.where("component != largest").select(
-        "band", F.col("id").alias("x"), F.col("n_shingles").alias("n"), F.col("component").alias("of")
+    # Only shingles that others have can be shared: 100 * shared >= 75 * all needs enough of them.
+    open_texts = texts.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    lone = open_texts.mapInArrow(_shingle_rows, "id bigint, shingle long").groupBy("shingle")
+    lone = lone.agg(F.count("*").alias("documents"), F.min("id").alias("id")).where("documents = 1").groupBy("id").count()
+    common = (F.col("n_shingles") - F.coalesce("count", F.lit(0))).alias("common")
+    smallest = placed.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
+    able = (
+        placed.join(lone, "id", "left")
+        .select("band", "id", "n_shingles", "component", "largest", common)
+        .join(smallest, "band")
+        .where("175 * common >= 75 * (n_shingles + smallest)")
+    )
+    able = stored(able, folder, "open-members")
+    apart = able.where("component != largest").select(
+        "band", F.col("id").alias("x"), F.col("n_shingles").alias("n"), F.col("component").alias("of"), F.col("common").alias("c")
     )
-    close = (F.col("component") != F.col("of")) & (100 * F.least("n", "n_shingles") >= 75 * F.greatest("n", "n_shingles"))
-    across = apart.join(placed, "band").where(close).select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    close = (F.col("component") != F.col("of")) & (175 * F.least("c", "common") >= 75 * (F.col("n") + F.col("n_shingles")))
+    across = apart.join(able, "band").where(close).select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
     more = confirmed(across, "more-links")
     groups = components(links.union(more), f"{folder}/all")
     by_set = sets.select("set_id", "id").join(groups, F.col("id") == F.col("node"), "left")
