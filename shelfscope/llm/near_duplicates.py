@@ -3,8 +3,9 @@
 Two permutations make all signature coordinates: one scatters the shingles over a ring, the other,
 turned one step further for each coordinate, ranks them. Documents that agree on a band of coordinates
 are candidates. Copies with equal sets are one candidate, and a bucket first compares its members with
-its smallest id only, so a large family of copies costs one comparison each. What that leaves apart is
-compared across the groups found so far, unless shingles that no other document has rule the pair out.
+its smallest id only, then with one member of its largest group, so a large family of copies costs a few
+comparisons each. What that leaves apart is compared across the groups found so far, unless shingles that
+no other document has rule the pair out.
 """
 
 from __future__ import annotations
@@ -140,6 +141,15 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict({"id": ids, "shingle": np.concatenate(sets).view(np.int64)})
 
 
+def _mixed_buckets(buckets: DataFrame, groups: DataFrame, folder: str, name: str) -> DataFrame:
+    """Members of the buckets that still hold several groups, with their group and the bucket's largest."""
+    placed = buckets.join(groups, buckets["id"] == groups["node"], "left")
+    placed = placed.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    largest = placed.groupBy("band", "component").count().groupBy("band")
+    largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+    return stored(placed.join(largest.where("groups > 1"), "band").drop("groups"), folder, name)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked id) and kept.
 
@@ -168,13 +178,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     first = buckets.groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a")).where("a < b").select("a", "b")
     links = confirmed(first, "first-links")
-    groups = components(links, f"{folder}/first")
-    placed = buckets.join(groups, buckets["id"] == groups["node"], "left")
-    placed = placed.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
-    # In a bucket of several groups, all but the largest are compared with the members of the others.
-    largest = placed.groupBy("band", "component").count().groupBy("band")
-    largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-    placed = stored(placed.join(largest.where("groups > 1"), "band"), folder, "mixed-buckets")
+    placed = _mixed_buckets(buckets, components(links, f"{folder}/first"), folder, "mixed-buckets")
+    # Each bucket offers one member of its largest group, another one in each bucket.
+    offers = placed.where("component = largest").groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("offer"))
+    second = placed.where("component != largest").join(offers, "band")
+    second = second.select(F.least("id", "offer").alias("a"), F.greatest("id", "offer").alias("b")).distinct()
+    links = links.union(confirmed(second, "second-links"))
+    placed = _mixed_buckets(buckets, components(links, f"{folder}/second"), folder, "open-buckets")
     # Only shingles that others have can be shared: 100 * shared >= 75 * all needs enough of them.
     open_texts = texts.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     lone = open_texts.mapInArrow(_shingle_rows, "id bigint, shingle long").groupBy("shingle")
