@@ -1,7 +1,7 @@
 """Language identification from word frequencies, with character n-grams for words not seen before.
 
 A known word counts by its log frequency in each language. A word that training did not keep is covered
-by the longest known n-gram at each of its positions, down to single letters, and counts by their mean.
+from left to right by the longest known n-grams, down to single letters, and counts by their mean.
 """
 
 from __future__ import annotations
@@ -106,29 +106,45 @@ class WordWeights(dict):
         self.model = model
         self.weights = np.concatenate([model.weights, np.zeros((REMEMBERED, len(model.languages)))])
         self.used = len(model.weights)
+        self.waiting: list[int] = []  # n-gram rows of words whose weights are still to be worked out
+        self.starts: list[int] = []
 
     def __missing__(self, word: str) -> int:
         if not any(map(str.isalpha, word)):
             return -1
-        marked, grams, rows = f"_{word}_", self.model.grams, []
-        for i in range(len(marked)):
+        marked, grams, i = f"_{word}_", self.model.grams, 0
+        start = len(self.waiting)
+        while i < len(marked):
             for n in range(LONGEST_GRAM, 0, -1):
                 row = grams.get(marked[i : i + n])
-                if row is not None and i + n <= len(marked):
-                    rows.append(row)
+                if row is not None:
+                    self.waiting.append(row)
                     break
-        if self.used == len(self.weights):
+            i += n
+        if len(self.waiting) == start:
+            self.waiting.append(0)
+        self.starts.append(start)
+        self[word] = self.used + len(self.starts) - 1
+        return self[word]
+
+    def settle(self) -> None:
+        """Work out the weights of the words met since the last call."""
+        if not self.starts:
+            return
+        sums = np.add.reduceat(self.weights[self.waiting], self.starts)
+        means = sums / np.diff([*self.starts, len(self.waiting)])[:, None]
+        end = self.used + len(means)
+        while end > len(self.weights):
             self.weights = np.concatenate([self.weights, np.zeros_like(self.weights)])
-        self.weights[self.used] = self.weights[rows].mean(axis=0) if rows else 0
-        self.used += 1
-        self[word] = self.used - 1
-        return self.used - 1
+        self.weights[self.used : end] = means
+        self.used, self.waiting, self.starts = end, [], []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if self.used > len(self.model.weights) + REMEMBERED - 1:
             self.__init__(self.model)
         words = WORD.findall(text.lower()) if text else []
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        self.settle()
         rows = rows[rows >= 0]
         if not len(rows) or not self.model.languages:
             return UNKNOWN, 0.0
