@@ -64,7 +64,8 @@ def stretches(texts: list[bytes]) -> np.ndarray:
     found = [_stretches(pieces) for pieces in _slices(texts)]
     out = np.zeros(sum(len(f[0]) for f in found), kind)
     for name, *columns in zip(out.dtype.names, *found):
-        out[name] = np.concatenate(columns)
+        if columns:  # none if every text is too short
+            out[name] = np.concatenate(columns)
     return out
 
 
