@@ -1,8 +1,7 @@
 """Department margin assumptions: ordered substring rules.
 
-A department's rate, its basis and the confidence in it come from three
-independent rule chains over the cleaned department label.  Matching is a
-case-insensitive substring test and the first matching rule wins.
+The first rule whose fragment occurs in the cleaned department label, in any
+case, gives both the rate and its explanation.
 """
 
 from __future__ import annotations
@@ -15,35 +14,23 @@ from pyspark.sql import types as T
 
 from shelfscope.functions.cleaning import UNKNOWN
 
-# Margin rate chain: (label fragments, rate), in matching order.
-RATE_RULES: list[tuple[tuple[str, ...], Decimal]] = [
-    (("KIOSK", "GAS"), Decimal("0.0800")),
-    (("MEAT",), Decimal("0.2200")),
-    (("GROCERY",), Decimal("0.2500")),
-    (("SEAFOOD",), Decimal("0.2500")),
-    (("PRODUCE",), Decimal("0.3500")),
-    (("DELI",), Decimal("0.3500")),
-    (("PASTRY",), Decimal("0.4000")),
-    (("FLORAL",), Decimal("0.4500")),
-    (("COSMETIC",), Decimal("0.4000")),
-    (("DRUG",), Decimal("0.3200")),
+# One rule per line, in matching order: label fragments, rate, and why that rate.
+MARGIN_RULES: list[tuple[tuple[str, ...], Decimal, str]] = [
+    (("KIOSK", "GAS"), Decimal("0.0800"), "Fuel and kiosk sales leave a thin margin"),
+    (("MEAT",), Decimal("0.2200"), "Meat margin net of shrink and cutting"),
+    (("GROCERY",), Decimal("0.2500"), "Shelf-stable grocery margin"),
+    (("SEAFOOD",), Decimal("0.2500"), "Seafood margin net of spoilage"),
+    (("PRODUCE",), Decimal("0.3500"), "Fruit and vegetable margin"),
+    (("DELI",), Decimal("0.3500"), "Deli counter margin"),
+    (("PASTRY",), Decimal("0.4000"), "Bakery and pastry margin"),
+    (("FLORAL",), Decimal("0.4500"), "Flower and plant margin"),
+    (("COSMETIC",), Decimal("0.4000"), "Cosmetics margin"),
+    (("DRUG",), Decimal("0.3200"), "Drugstore goods margin"),
 ]
+RATE_RULES = [(fragments, rate) for fragments, rate, _ in MARGIN_RULES]
+BASIS_RULES = [(fragments, basis) for fragments, _, basis in MARGIN_RULES]
 DEFAULT_RATE = Decimal("0.2500")
-
-# Basis chain: (label fragments, explanation).  Seafood has no basis rule of
-# its own, so a label such as 'SEAFOOD DELI' takes the prepared-food basis.
-BASIS_RULES: list[tuple[tuple[str, ...], str]] = [
-    (("KIOSK", "GAS"), "Fuel and kiosk lines carry a thin margin"),
-    (("MEAT",), "Meat margin after shrink and handling"),
-    (("GROCERY",), "Centre-store grocery margin"),
-    (("PRODUCE",), "Fresh produce margin"),
-    (("DELI",), "Prepared food margin"),
-    (("PASTRY",), "Prepared food margin"),
-    (("FLORAL",), "Specialty department margin"),
-    (("COSMETIC",), "General merchandise margin"),
-    (("DRUG",), "General merchandise margin"),
-]
-DEFAULT_BASIS = "Default retail margin where no department rule applies"
+DEFAULT_BASIS = "General retail margin, as no department rule applies"
 
 # Confidence is low for fuel and kiosk labels and for an unknown department.
 LOW_CONFIDENCE_FRAGMENTS = ("KIOSK", "GAS")

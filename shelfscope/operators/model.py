@@ -8,6 +8,8 @@ quality flag.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,16 +79,13 @@ FACT_COLUMNS = [
 def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Keep one row per non-NULL ``key``: the first by ``order``, ascending, NULLs last.
 
-    Strings compare by code point.  Spark runs the rank limit on both sides
-    of the shuffle, so only one candidate per key and task is exchanged.
+    Strings compare by code point.  As a grouping the result is known to hold
+    each key once, so a left join to it is dropped where no column is read.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return (
-        df.where(F.col(key).isNotNull())
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    others = [c for c in df.columns if c != key and c not in order]
+    ranked = [part for c in [*order, *others] if c != key for part in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]
+    first = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*ranked)).alias("first"))
+    return first.select(*[F.col(key) if c == key else F.col(f"first.{c}").alias(c) for c in df.columns])
 
 
 def dim_product(products: DataFrame) -> DataFrame:
@@ -194,9 +193,7 @@ def line_pressure() -> Column:
 
     Both amounts are whole cents below 10**15, so the quotient is rounded
     exactly with 64-bit integer division instead of decimal division, which
-    matters when it runs once per line.  The rounded ten-thousandths are
-    below 2**53 whenever the pressure is below about 10**11, so the double
-    holding them is exact; larger quotients take the decimal path.
+    matters when it runs once per line.
     """
     t = (F.col("total_discount_amount") * 100).cast(T.LongType())
     g = (F.col("estimated_gross_shelf_value") * 100).cast(T.LongType())
@@ -206,10 +203,8 @@ def line_pressure() -> Column:
         " 2 * abs(CAST(estimated_gross_shelf_value * 100 AS BIGINT)))"
     )
     ten_thousandths = half_up * F.signum(t).cast(T.LongType()) * F.signum(g).cast(T.LongType())
-    fast = (ten_thousandths.cast(T.DoubleType()) / F.lit(10000.0)).cast(T.DecimalType(18, 4))
-    exact = ratio("total_discount_amount", "estimated_gross_shelf_value", 4, 2, 2)
-    zero = F.lit(0).cast(T.DecimalType(18, 4))
-    return F.when(g == 0, zero).when(F.abs(ten_thousandths) < F.lit(2**52), fast).otherwise(exact)
+    pressure = (ten_thousandths.cast(T.DecimalType(19, 0)) * F.lit(Decimal("0.0001"))).cast(T.DecimalType(18, 4))
+    return F.when(g == 0, F.lit(0).cast(T.DecimalType(18, 4))).otherwise(pressure)
 
 
 def quality_flag() -> Column:
@@ -234,17 +229,14 @@ def with_quality_flag(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("row_quality_flag", quality_flag())
 
 
-def product_rates(products_dim: DataFrame, margins: DataFrame, broadcast_margins: bool = False) -> DataFrame:
+def product_rates(products_dim: DataFrame, margins: DataFrame) -> DataFrame:
     """Each product's department and margin rate.
 
     The rates are attached at product grain, so the fact joins one narrow
     table on ``product_id`` and is never shuffled by department (a few
-    departments hold most lines).  ``broadcast_margins`` ships the margin
-    table to every task; callers set it only after checking its size.
+    departments hold most lines).
     """
     rates = margins.select("department", "estimated_margin_rate")
-    if broadcast_margins:
-        rates = F.broadcast(rates)
     return products_dim.select("product_id", "department").join(rates, "department", "left")
 
 
@@ -277,7 +269,6 @@ def fact_sales(
     transactions: DataFrame,
     products_dim: DataFrame,
     margins: DataFrame | None = None,
-    broadcast_margins: bool = False,
 ) -> DataFrame:
     """The sales fact: one row per raw line with discounts, margin and flag.
 
@@ -288,7 +279,7 @@ def fact_sales(
     if margins is None:
         rates = rule_rates(products_dim)
     else:
-        rates = product_rates(products_dim, margins, broadcast_margins)
+        rates = product_rates(products_dim, margins)
     return with_margin(lines, rates).select(*FACT_COLUMNS)
 
 

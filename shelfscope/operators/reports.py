@@ -613,8 +613,8 @@ def department_mix_shift(star: Star) -> DataFrame:
 
     Lines without a household or outside retail years 1 and 2 are left out.
     Shares are of the household's sales in the same year (4 places, NULL
-    when that is 0 or NULL); ``share_change`` is year 2's share minus year
-    1's.  The shares are windows over (household, department) rows, one per
+    when that is 0 or NULL); a department not bought from in a year has a
+    share of 0 then.  ``share_change`` is year 2's share minus year 1's.  The shares are windows over (household, department) rows, one per
     department a household bought from.
     """
     lines = with_calendar(star.fact.where(F.col("household_key").isNotNull())).where(
@@ -635,8 +635,8 @@ def department_mix_shift(star: Star) -> DataFrame:
         "department",
         "year_1_sales",
         "year_2_sales",
-        ratio(F.col("year_1_sales"), F.sum("year_1_sales").over(household), 4, 2, 2).alias("year_1_share"),
-        ratio(F.col("year_2_sales"), F.sum("year_2_sales").over(household), 4, 2, 2).alias("year_2_share"),
+        ratio(F.coalesce("year_1_sales", F.lit(0)), F.sum("year_1_sales").over(household), 4, 2, 2).alias("year_1_share"),
+        ratio(F.coalesce("year_2_sales", F.lit(0)), F.sum("year_2_sales").over(household), 4, 2, 2).alias("year_2_share"),
     )
     return shares.withColumn(
         "share_change", (F.col("year_2_share") - F.col("year_1_share")).cast(T.DecimalType(18, 4))
@@ -650,8 +650,8 @@ g AS (SELECT f.household_key, {_DEPT} AS department,
              CAST(sum(CASE WHEN c.retail_year = 2 THEN f.sales_value END) AS DECIMAL(22,2)) AS year_2_sales
       FROM fact f JOIN cal c ON f.day = c.day AND f.week_no = c.week_no
       WHERE f.household_key IS NOT NULL AND c.retail_year IN (1, 2) GROUP BY 1, 2),
-s AS (SELECT *, {ratio_sql('year_1_sales', 'sum(year_1_sales) OVER (PARTITION BY household_key)', 4, 2, 2)} AS year_1_share,
-             {ratio_sql('year_2_sales', 'sum(year_2_sales) OVER (PARTITION BY household_key)', 4, 2, 2)} AS year_2_share
+s AS (SELECT *, {ratio_sql('coalesce(year_1_sales, 0)', 'sum(year_1_sales) OVER (PARTITION BY household_key)', 4, 2, 2)} AS year_1_share,
+             {ratio_sql('coalesce(year_2_sales, 0)', 'sum(year_2_sales) OVER (PARTITION BY household_key)', 4, 2, 2)} AS year_2_share
       FROM g)
 SELECT household_key, department, year_1_sales, year_2_sales, year_1_share, year_2_share,
        CAST(year_2_share - year_1_share AS DECIMAL(18,4)) AS share_change

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.sizing import broadcast_if_small
 from shelfscope.operators import lookups
 from shelfscope.sources import deliveries as dl
 from shelfscope.sources.schemas import STORE_LOOKUP_SCHEMA
@@ -122,7 +121,7 @@ def ingest_new_files(deliveries: DataFrame, kind: dl.DeliveryKind, layout: Layou
     """
     spark = deliveries.sparkSession
     ledger_path = layout.ledger(kind)
-    done = broadcast_if_small(read_ledger(spark, ledger_path).select("file_name"))
+    done = read_ledger(spark, ledger_path).select("file_name")
     of_kind = deliveries.where(F.col("file_name").startswith(kind.prefix))
     pending = of_kind.join(done, "file_name", "left_anti")
     files = pending.select("file_name").distinct()
@@ -137,7 +136,7 @@ def ingest_new_files(deliveries: DataFrame, kind: dl.DeliveryKind, layout: Layou
             F.coalesce(F.col("data_lines"), F.lit(0)).cast(T.LongType()).alias("data_lines"),
         )
     )
-    loaded_files = broadcast_if_small(file_status.where(F.col("status") == "LOADED").select("file_name"))
+    loaded_files = file_status.where(F.col("status") == "LOADED").select("file_name")
     rows = parsed.join(loaded_files, "file_name", "left_semi").select(
         *[f.name for f in kind.schema.fields], "file_name", "line_no"
     )

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.measures import NEEDS_MATCH_STATUS, aggregate_measures
-from shelfscope.functions.sizing import fits_broadcast
 from shelfscope.operators import lookups, model
 from shelfscope.sources.tables import RawTables
 
@@ -78,7 +77,7 @@ def build_star(raw: RawTables, store_lookup: DataFrame | None = None, margins: D
         fact = model.fact_sales(raw.transactions, products_dim)
         margin_table: DataFrame | Callable[[], DataFrame] = lambda: lookups.margin_assumptions(raw.products)
     else:
-        fact = model.fact_sales(raw.transactions, products_dim, margins, broadcast_margins=fits_broadcast(margins))
+        fact = model.fact_sales(raw.transactions, products_dim, margins)
         margin_table = margins
 
     def stores() -> DataFrame:

@@ -24,14 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.sizing import broadcast_if_small
 from shelfscope.sources.schemas import PRODUCT_SCHEMA, TRANSACTION_SCHEMA
 
 # One field preceded by its comma (the line is parsed with a leading comma,
 # so no field is ever a zero-length match).
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
-INTEGER_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# Possessive repeats keep the matcher's stack flat however long a quoted field is.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+# The same field for engines without possessive repeats.
+FIELD_PATTERN_SQL = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ def accepted_rows(parsed: DataFrame, kind: DeliveryKind) -> DataFrame:
     broadcast, so excluding them never shuffles every line of a large file
     into one task.
     """
-    refused = broadcast_if_small(refused_files(parsed).select("file_name"))
+    refused = refused_files(parsed).select("file_name")
     good = parsed.join(refused, "file_name", "left_anti")
     return good.select(*[f.name for f in kind.schema.fields], "file_name", "line_no")
 
@@ -188,8 +190,8 @@ def parsed_sql(kind: DeliveryKind) -> str:
     return f"""
 WITH l AS (SELECT file_name, line_no, line, ',' || line AS p FROM csv_deliveries
            WHERE line_no <> 1 AND line <> '' AND starts_with(file_name, '{kind.prefix}')),
-s AS (SELECT *, regexp_extract_all(p, '{FIELD_PATTERN}', 1) AS toks,
-             array_to_string(regexp_extract_all(p, '{FIELD_PATTERN}', 0), '') = p AS clean FROM l),
+s AS (SELECT *, regexp_extract_all(p, '{FIELD_PATTERN_SQL}', 1) AS toks,
+             array_to_string(regexp_extract_all(p, '{FIELD_PATTERN_SQL}', 0), '') = p AS clean FROM l),
 v AS (SELECT *, list_transform(toks, lambda x: CASE WHEN starts_with(x, '"')
                                            THEN replace(substr(x, 2, length(x) - 2), '""', '"')
                                            WHEN x = '' THEN NULL ELSE x END) AS vals FROM s),

@@ -31,38 +31,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Single-file tables at least this large are spread over all cores.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` with its declared schema."""
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread_scan(df, table_path(data_dir, name))
-
-
-def _single_file_bytes(spark: SparkSession, path: str) -> int | None:
-    """Size of ``path`` when it is one file, None when it is a folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    return None if status.isDirectory() else status.getLen()
-
-
-def spread_scan(df: DataFrame, path: str) -> DataFrame:
-    """Spread a large table stored as a single file over all cores.
-
-    A Parquet file is read one row group per task, so a single file written
-    as one row group would run every line-level step before the first
-    shuffle on one core.  Such a scan is redistributed round-robin.  Tables
-    stored as folders of files (the normal case on a cluster) are left as
-    they are; deciding costs one file-status call, no planning.
-    """
-    spark = df.sparkSession
-    size = _single_file_bytes(spark, path)
-    if size is None or size < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(spark.sparkContext.defaultParallelism)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)
@@ -104,9 +75,11 @@ def workspace_for(spark: SparkSession, data_dir: str) -> str:
     """The workspace of jobs run over ``data_dir``.
 
     The subfolder name joins the folder's base name with a hash of its full
-    path, so two inputs never share tables, ledgers or checkpoints.
+    path, so two inputs never share tables, ledgers or checkpoints.  A URI
+    is a full path already; only a plain path depends on the current folder.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    full = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(full.encode()).hexdigest()[:10]
     base = os.path.basename(data_dir.rstrip("/")) or "data"
     return f"{workspace_root(spark)}/{base}-{digest}"
 

@@ -225,7 +225,7 @@ def test_margin_rule_order(spark):
     )
     got = {r["department"]: r for r in lookups.margin_assumptions(products).collect()}
     assert got["SEAFOOD DELI"]["estimated_margin_rate"] == D("0.2500")
-    assert "Prepared" in got["SEAFOOD DELI"]["assumption_basis"]
+    assert "Seafood" in got["SEAFOOD DELI"]["assumption_basis"]
     assert got["VEGAS"]["estimated_margin_rate"] == D("0.0800") and got["VEGAS"]["confidence_level"] == "Low"
     assert got["\t"]["estimated_margin_rate"] == D("0.2500")
     assert got["UNKNOWN"]["confidence_level"] == "Low"
@@ -306,3 +306,19 @@ def test_rows_without_margin_catches_a_fact_without_fallback(raw):
         "estimated_margin_rate", F.when(F.col("department").isNotNull(), F.col("estimated_margin_rate"))
     )
     assert validation.rows_without_margin(broken).collect()[0][0] == 1
+
+
+def test_quoted_field_of_any_length_and_carriage_return(spark):
+    from shelfscope.sources import deliveries as dl
+
+    # Made up: a product line with a very long quoted label, and a number with a stray carriage return.
+    label = "x" * 200_000
+    rows = [
+        ("product_1.csv", 2, f'1,2,"{label}",National,a,b,c'),
+        ("product_1.csv", 3, '2,2,"A ""B"", C",National,a,b,c'),
+        ("transaction_data_1.csv", 2, "1,2,3,4,1,1.00,5,0.00,1200,1,0.00,0.00\r"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    products = dl.good_rows(dl.parsed_kind(lines, dl.PRODUCTS), dl.PRODUCTS)
+    assert {r["product_id"]: r["department"] for r in products.collect()} == {1: label, 2: 'A "B", C'}
+    assert [r["is_bad"] for r in dl.parsed_kind(lines, dl.TRANSACTIONS).collect()] == [True]

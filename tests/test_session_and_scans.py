@@ -1,4 +1,4 @@
-"""Session sizing and the spreading of single-file scans."""
+"""Session sizing, scans and workspaces."""
 
 import os
 
@@ -15,13 +15,13 @@ def test_cluster_settings_scale_with_input():
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-def test_single_large_file_is_spread_and_folders_are_not(spark, scratch_dir):
+def test_preview_of_raw_rows_needs_no_shuffle(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    spread = tables.read_table(spark, data_dir, "transaction_data")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    small = tables.read_table(spark, data_dir, "store_lookup")
-    assert small.rdd.getNumPartitions() == 1
-    folder = os.path.join(scratch_dir, "as-folder")
-    spark.read.parquet(tables.table_path(data_dir, "transaction_data")).write.parquet(folder)
-    df = spark.read.parquet(folder)
-    assert tables.spread_scan(df, folder) is df
+    plan = tables.read_table(spark, data_dir, "transaction_data").limit(10)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" not in plan
+
+
+def test_workspace_of_a_uri_does_not_depend_on_the_current_folder(spark, tmp_path, monkeypatch):
+    before = tables.workspace_for(spark, "hdfs://cluster/data/retail")
+    monkeypatch.chdir(tmp_path)
+    assert tables.workspace_for(spark, "hdfs://cluster/data/retail/") == before
