@@ -78,7 +78,7 @@ class BytePairCodec:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.merged = lru_cache(maxsize=200_000)(lambda match: merge_pairs(match.encode(), self.ranks))
+        self.merged = lru_cache(maxsize=100_000)(lambda match: merge_pairs(match.encode(), self.ranks))
         self.chunks = EncodedChunks(self.encode_chunk)
 
     def encode_chunk(self, chunk: str) -> list[int]:
@@ -117,3 +117,20 @@ def decode(ids: Column, rank_file: bytes) -> Column:
         return pa.array([vocabulary.decode(row.values.to_pylist()) if row.is_valid else b"" for row in rows], pa.binary())
 
     return token_bytes(ids)
+
+
+def encode_verified(text: Column, rank_file: bytes) -> Column:
+    """Struct of `ids` as from `encode` and `intact`: whether they decode to the text again.
+
+    Both happen in the same Python worker, which then needs the vocabulary once.
+    """
+
+    @F.arrow_udf("ids array<int>, intact boolean")
+    def checked(texts: pa.Array) -> pa.Array:
+        vocabulary = codec(rank_file)
+        whole = [text or "" for text in texts.to_pylist()]
+        ids = id_lists([vocabulary.chunks.ids(text) if text else b"" for text in whole])
+        intact = [vocabulary.decode(row.values.to_pylist()) == text.encode() for row, text in zip(ids, whole)]
+        return pa.StructArray.from_arrays([ids, pa.array(intact, pa.bool_())], ["ids", "intact"])
+
+    return checked(text)

@@ -28,7 +28,7 @@ def split_chunks(text: str) -> list[str]:
 class EncodedChunks(dict):
     """Packed 32-bit ids by chunk, filled on first use and emptied when it holds `limit` chunks."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 400_000, longest: int = 64):
+    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 300_000, longest: int = 64):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
 
