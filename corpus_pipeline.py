@@ -43,9 +43,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    intact = byte_bpe.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), intact.alias("intact"))
+    encoded = docs.select("doc_id", "lang", "source", byte_bpe.encode_verified(F.col("text"), ranks).alias("encoded"))
+    return encoded.select("doc_id", "lang", "source", "encoded.ids", F.size("encoded.ids").cast("long").alias("n_tokens"), "encoded.intact")
 
 
 STAGES = [
