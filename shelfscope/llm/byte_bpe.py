@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.llm.chunks import EncodedChunks, id_lists
+from shelfscope.llm.chunks import encode_texts, in_order, join_lists
 
 #: Contractions, words, numbers and symbol runs with the space before them, and white space.
 SPLIT_PATTERN = (
@@ -71,26 +74,157 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """Rank of the token that two neighbouring tokens form, looked up for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        #: An id that no token has and that forms no pair.
+        self.nothing = max(ranks.values()) + 1
+        pairs = {
+            self._key(ranks[token[:cut]], ranks[token[cut:]]): rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        keys, merged = np.fromiter(pairs, np.int64), np.fromiter(pairs.values(), np.int64)
+        # Hash tables: a pair whose slot is taken goes to the next table.
+        self.tables = []
+        while len(keys):
+            bits = max(len(keys).bit_length() + 2, 4)
+            slots = self._slots(keys, bits)
+            held, ranks_held = np.full(1 << bits, -1), np.zeros(1 << bits, np.int64)
+            held[slots], ranks_held[slots] = keys, merged
+            self.tables.append((bits, held, ranks_held))
+            left = held[slots] != keys
+            keys, merged = keys[left], merged[left]
+        self.byte_ids = np.array([ranks.get(bytes([b]), self.nothing) for b in range(256)], np.int64)
+
+    def _key(self, left, right):
+        return left * (self.nothing + 1) + right
+
+    @staticmethod
+    def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+        # Multiplicative hashing by the golden ratio; each size of table takes other bits of the product.
+        return (keys * 0x1E3779B97F4A7C15 >> (62 - bits)) & ((1 << bits) - 1)
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        """Leaf of each pair: rank * size + place, or NO_PAIR."""
+        wanted = self._key(left, right)
+        leaves = np.full(wanted.shape, NO_PAIR)
+        for bits, held, merged in self.tables:
+            slots = self._slots(wanted, bits)
+            found = np.nonzero(held[slots] == wanted)
+            leaves[found] = merged[slots[found]] * size + np.broadcast_to(places, wanted.shape)[found]
+        return leaves
+
+
+def merge_side_by_side(pieces: pa.BinaryArray, size: int, pairs: PairRanks) -> pa.ListArray:
+    """Ids of matches of fewer than `size` bytes (a power of two), as `merge_pairs` gives them.
+
+    Every match has a segment tree of its own, and each step merges one pair in all that still have one.
+    Bytes take the places from 1 on; nothing stands at place 0 and after the last byte.
+    """
+    count, wide = len(pieces), size + 1
+    lengths = pc.binary_length(pieces).to_numpy()
+    places = np.arange(wide)
+    ids = np.full((count, wide), pairs.nothing)
+    inside = (places > 0) & (places <= lengths[:, None])
+    ids[inside] = pairs.byte_ids[np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)]
+    tree = np.full((count, 2 * size), NO_PAIR)
+    tree[:, size:] = pairs.leaves(ids[:, :-1], ids[:, 1:], places[:-1], size)
+    level = size
+    while level > 1:
+        tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+        level //= 2
+    after, before = np.tile(places + 1, count), np.tile(np.maximum(places - 1, 0), count)
+
+    live = np.flatnonzero(tree[:, 1] < NO_PAIR)
+    ids, tree = ids.ravel(), tree.ravel()
+    row, root = live * wide, live * (2 * size)
+    while len(row):
+        best = tree[root + 1]
+        start = best & (size - 1)
+        merged = best // size
+        here = row + start
+        gone, left = after[here], before[here]
+        end = after[row + gone]
+        ids[here], ids[row + gone] = merged, -1
+        after[here], before[row + end] = end, start
+        # Three leaves change: the part before the merged one, the merged one, and the part that is gone.
+        places = np.concatenate([left, start])
+        leaves = pairs.leaves(np.concatenate([ids[row + left], merged]), np.concatenate([merged, ids[row + end]]), places, size)
+        roots = np.concatenate([root, root, root])
+        node = size + np.concatenate([places, gone])
+        tree[roots + node] = np.concatenate([leaves, np.full(len(gone), NO_PAIR)])
+        for _ in range(size.bit_length() - 1):
+            below = roots + (node & -2)
+            node >>= 1
+            tree[roots + node] = np.minimum(tree[below], tree[below + 1])
+        more = tree[root + 1] < NO_PAIR
+        row, root = row[more], root[more]
+
+    ids = ids.reshape(count, wide)
+    stay = inside & (ids >= 0)
+    return id_lists(ids[stay], stay.sum(axis=1))
+
+
+def id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+
 class BytePairCodec:
     """Encoder and decoder of one rank file (lines of base64 bytes and rank)."""
 
+    #: Matches of fewer bytes are merged side by side, so many at once.
+    LONG, AT_ONCE = 64, 4096
+
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.pairs = PairRanks(self.ranks)
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(rank) for rank in range(self.pairs.nothing)], pa.binary())
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.merged = lru_cache(maxsize=100_000)(lambda match: merge_pairs(match.encode(), self.ranks))
-        self.chunks = EncodedChunks(self.encode_chunk)
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        return [i for match in self.pattern.findall(chunk) for i in self.merged(match)]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return encode_texts(texts, self._encode_chunks)
+
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
+        # A word with the space before it, the usual case, is one match.
+        word = pc.match_substring_regex(chunks, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
+        found = [self.pattern.findall(chunk) for chunk in chunks.filter(pa.array(~word)).to_pylist()]
+        matches = pa.concat_arrays([chunks.filter(pa.array(word)), pa.array(chain.from_iterable(found), pa.string())])
+        ends = np.cumsum([0] + [1] * int(word.sum()) + [len(f) for f in found])
+        coded = matches.dictionary_encode()
+        ids = join_lists(self._encode_matches(coded.dictionary.cast(pa.binary())), coded.indices, ends)
+        return in_order([ids], [np.flatnonzero(word), np.flatnonzero(~word)])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def _encode_matches(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        whole = pc.fill_null(pc.index_in(pieces, self.tokens), -1).to_numpy()
+        lengths = np.where(whole < 0, pc.binary_length(pieces).to_numpy(), 0)
+        rows = [np.flatnonzero(whole >= 0), np.flatnonzero(lengths >= self.LONG)]
+        long = [merge_pairs(piece, self.ranks) for piece in pieces.take(pa.array(rows[1])).to_pylist()]
+        lists = [id_lists(whole[rows[0]], np.ones(len(rows[0]), int)), pa.array(long, pa.list_(pa.int32()))]
+        size = 4
+        while size <= self.LONG:
+            of_size = np.flatnonzero((lengths >= size // 2) & (lengths < size))
+            for start in range(0, len(of_size), self.AT_ONCE):
+                rows.append(of_size[start : start + self.AT_ONCE])
+                lists.append(merge_side_by_side(pieces.take(pa.array(rows[-1])), size, self.pairs))
+            size *= 2
+        return in_order(lists, rows)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each row of ids; a null row gives none."""
+        joined = self.tokens.take(ids.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        offsets = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset :][ends] if len(joined) else np.zeros(len(ends), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), joined.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
 def codec(rank_file: bytes) -> BytePairCodec:
-    """One codec per Python worker, kept with its encoded chunks from task to task."""
+    """One codec per Python worker, kept from task to task."""
     return BytePairCodec(rank_file)
 
 
@@ -102,8 +236,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        chunks = codec(rank_file).chunks
-        return id_lists([chunks.ids(t) if t else b"" for t in texts.to_pylist()])
+        return codec(rank_file).encode(texts)
 
     return token_ids(text)
 
@@ -113,8 +246,7 @@ def decode(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
-        vocabulary = codec(rank_file)
-        return pa.array([vocabulary.decode(row.values.to_pylist()) if row.is_valid else b"" for row in rows], pa.binary())
+        return codec(rank_file).decode(rows)
 
     return token_bytes(ids)
 
@@ -128,9 +260,8 @@ def encode_verified(text: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("ids array<int>, intact boolean")
     def checked(texts: pa.Array) -> pa.Array:
         vocabulary = codec(rank_file)
-        whole = [text or "" for text in texts.to_pylist()]
-        ids = id_lists([vocabulary.chunks.ids(text) if text else b"" for text in whole])
-        intact = [vocabulary.decode(row.values.to_pylist()) == text.encode() for row, text in zip(ids, whole)]
-        return pa.StructArray.from_arrays([ids, pa.array(intact, pa.bool_())], ["ids", "intact"])
+        ids = vocabulary.encode(texts)
+        intact = pc.equal(vocabulary.decode(ids), pc.fill_null(texts.cast(pa.binary()), b""))
+        return pa.StructArray.from_arrays([ids, intact], ["ids", "intact"])
 
     return checked(text)

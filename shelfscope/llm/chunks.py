@@ -1,4 +1,4 @@
-"""Splitting text where a tokenizer's matches cannot cross, so that repeated chunks are encoded once.
+"""Splitting texts where a tokenizer's matches cannot cross, so that repeated chunks are encoded once.
 
 A single space between two non-space characters always starts a new match in the split patterns used
 here. Everything between two such spaces can therefore be encoded alone, with the space in front.
@@ -6,45 +6,69 @@ here. Everything between two such spaces can therefore be encoded alone, with th
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-TWO_SPACES = re.compile(r"\s\s")
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Texts are encoded in groups of about this size, which bounds the memory their chunks take.
+GROUP_BYTES = 1 << 24
 
 
-def split_chunks(text: str) -> list[str]:
-    """The text in pieces that encode independently; joined, they give the text again."""
-    if TWO_SPACES.search(text) is None:
-        parts = text.split(" ")
-    else:
-        parts = LONE_SPACE.split(text)
-    return [parts[0], *(" " + part for part in parts[1:])]
+def encode_texts(texts: pa.Array, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """Ids of each text; a null text has none. `encode` turns distinct chunks into their ids."""
+    return pa.concat_arrays([ids for group in _groups(texts) for ids in [_encode_group(group, encode)]])
 
 
-class EncodedChunks(dict):
-    """Packed 32-bit ids by chunk, filled on first use and emptied when it holds `limit` chunks."""
+def join_lists(lists: pa.ListArray, picks: pa.Array, ends: np.ndarray) -> pa.ListArray:
+    """Picks lists by position and joins those between one end and the next."""
+    picked = lists.take(picks)
+    return pa.ListArray.from_arrays(pa.array(picked.offsets.to_numpy()[ends], pa.int32()), picked.values)
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 300_000, longest: int = 64):
-        super().__init__()
-        self.encode, self.limit, self.longest = encode, limit, longest
 
-    def __missing__(self, chunk: str) -> bytes:
-        packed = np.array(self.encode(chunk), dtype="<i4").tobytes()
-        if len(chunk) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[chunk] = packed
-        return packed
+def in_order(lists: list[pa.ListArray], rows: list[np.ndarray]) -> pa.ListArray:
+    """Joins parts of a table of lists whose row numbers are given."""
+    return pa.concat_arrays(lists).take(pa.array(np.argsort(np.concatenate(rows))))
 
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, split_chunks(text)))
 
+def _groups(texts: pa.Array) -> Iterator[pa.Array]:
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(sizes // GROUP_BYTES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts.slice(start, end - start)
 
-def id_lists(packed: list[bytes]) -> pa.ListArray:
-    """One list of ids per packed row, without making Python integers."""
-    ends = np.cumsum([0, *(len(row) // 4 for row in packed)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+def _encode_group(texts: pa.Array, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    chunks, ends = split_chunks(texts)
+    coded = chunks.dictionary_encode()
+    return join_lists(encode(coded.dictionary), coded.indices, ends)
+
+
+def split_chunks(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """All chunks of the texts, and for each text the number of chunks before it (and the total)."""
+    whole = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), ""), pa.array([""])])
+    offsets = np.frombuffer(whole.buffers()[1], np.int32)[whole.offset :][: len(texts) + 1]
+    data = np.frombuffer(whole.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data) > 2:
+        blank = _may_be_blank(data)
+        cut[1:-2] = (data[1:-1] == 0x20) & ~blank[:-2] & ~blank[2:]
+    filled = offsets[1:] > offsets[:-1]
+    cut[offsets[1:][filled] - 1] = False  # what follows a text is not part of it
+    cut[offsets[:-1][filled]] = True
+    starts = np.flatnonzero(cut).astype(np.int32)
+    bounds = pa.py_buffer(np.append(starts, np.int32(len(data))))
+    return pa.StringArray.from_buffers(len(starts), bounds, whole.buffers()[2] or pa.py_buffer(b"")), np.searchsorted(starts, offsets)
+
+
+def _may_be_blank(data: np.ndarray) -> np.ndarray:
+    """Bytes of white space in UTF-8, and of a few other characters that share their first two bytes."""
+    blank = (data <= 0x20) | (data == 0x7F)
+    two = np.flatnonzero((data[:-1] == 0xC2) & ((data[1:] == 0x85) | (data[1:] == 0xA0)))
+    middle = data[1:-1]
+    three = np.flatnonzero((data[:-2] >= 0xE1) & (data[:-2] <= 0xE3) & ((middle == 0x80) | (middle == 0x81) | (middle == 0x9A)))
+    for first, width in ((two, 2), (three, 3)):
+        for i in range(width):
+            blank[first + i] = True
+    return blank

@@ -19,16 +19,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfscope.llm.chunks import EncodedChunks
+from shelfscope.llm.chunks import encode_texts
 from shelfscope.llm.id_coding import BLOCK_IDS, SIDE_BY_SIDE, decode_blocks, encode_blocks
 from shelfscope.llm.storage import open_folder, stored
 
 
 @lru_cache(maxsize=2)
-def chunk_ids(tokenizer_json: bytes) -> EncodedChunks:
-    tokenizer = Tokenizer.from_buffer(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return EncodedChunks(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+def tokenizer(tokenizer_json: bytes) -> Tokenizer:
+    loaded = Tokenizer.from_buffer(tokenizer_json)
+    loaded.encode_special_tokens = True  # their strings in a text are ordinary text
+    return loaded
+
+
+def token_ids(texts: pa.Array, tokenizer_json: bytes) -> pa.ListArray:
+    """Ids of each whole text, without special tokens."""
+
+    def encode(chunks: pa.StringArray) -> pa.ListArray:
+        encoded = tokenizer(tokenizer_json).encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
+        return pa.array([e.ids for e in encoded], pa.list_(pa.int32()))
+
+    return encode_texts(texts, encode)
 
 
 def write_token_files(
@@ -42,7 +52,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded, end = chunk_ids(tokenizer_json), struct.pack("<i", end_id)
+        end = struct.pack("<i", end_id)
         store, path = open_folder(folder)
         name = f"{uuid.uuid4().hex}.ids"
         documents, lengths, waiting, held, total = [], [], [], 0, 0
@@ -58,8 +68,8 @@ def write_token_files(
 
             for batch in batches:
                 documents.append(batch.column(0))
-                for text in batch.column(1).to_pylist():
-                    packed = (encoded.ids(text) if text else b"") + end
+                for ids in token_ids(batch.column(1), tokenizer_json):
+                    packed = ids.values.to_numpy().tobytes() + end
                     waiting.append(packed)
                     lengths.append(len(packed) // 4)
                     total += len(packed) // 4
