@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shelfscope.operators import lookups
 from shelfscope.sources import deliveries as dl
 from shelfscope.sources.schemas import STORE_LOOKUP_SCHEMA
-from shelfscope.sources.sinks import append_batch, overwrite_partitions, path_exists, replace_table
+from shelfscope.sources.sinks import append_batch, current_version, overwrite_partitions, path_exists, replace_table, write_version
 from shelfscope.sources.tables import materialize
 
 LEDGER_SCHEMA = T.StructType(
@@ -39,6 +39,8 @@ class Layout:
     root: str
 
     def raw(self, name: str) -> str:
+        """A table of the raw layer. Each way of loading deliveries fills tables of its own: the incremental
+        ingest ``<kind>``, plain loads ``<kind>_whole_files``, the quarantine load ``<kind>_good_lines``."""
         return f"{self.root}/raw/{name}"
 
     def ref(self, name: str) -> str:
@@ -72,7 +74,7 @@ def load_files(deliveries: DataFrame, kind: dl.DeliveryKind, layout: Layout) ->
     accepted = dl.accepted_rows(parsed, kind)
     refused = dl.refused_files(parsed).withColumn("kind", F.lit(kind.name))
     refused.write.mode("append").parquet(layout.refused_files)
-    _, batch = append_batch(accepted, layout.raw(kind.name))
+    _, batch = append_batch(accepted, layout.raw(f"{kind.name}_whole_files"))
     return batch
 
 
@@ -86,7 +88,7 @@ def quarantine_and_load(deliveries: DataFrame, layout: Layout) -> DataFrame:
     bad = None
     for kind in dl.KINDS:
         parsed = materialize(dl.parsed_kind(deliveries, kind))
-        append_batch(dl.good_rows(parsed, kind), layout.raw(kind.name))
+        append_batch(dl.good_rows(parsed, kind), layout.raw(f"{kind.name}_good_lines"))
         lines = parsed.where(F.col("is_bad")).select("file_name", "line_no", "line")
         bad = lines if bad is None else bad.unionByName(lines)
     _, written = append_batch(bad, layout.quarantine)
@@ -164,7 +166,7 @@ def upsert_products(deliveries: DataFrame, base_products: DataFrame, layout: Lay
     bad = parsed.where(F.col("is_bad")).select("file_name", "line_no", "line")
     append_batch(bad, layout.quarantine)
     merged = merge_products(base_products, dl.good_rows(parsed, dl.PRODUCTS))
-    return replace_table(merged, layout.raw("product_master"), reads_itself=True)
+    return write_version(merged, layout.raw("product_master"))
 
 
 def merge_products(base_products: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -183,30 +185,29 @@ def merge_products(base_products: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def current_products(spark: SparkSession, raw_products: DataFrame, layout: Layout) -> DataFrame:
     """The written product master, or the raw product table before the first merge."""
-    path = layout.raw("product_master")
-    if path_exists(spark, path):
-        return spark.read.schema(raw_products.schema).parquet(path)
-    return raw_products
+    written = current_version(spark, layout.raw("product_master"))
+    return spark.read.schema(raw_products.schema).parquet(written) if written else raw_products
 
 
 def refresh_store_lookup(transactions: DataFrame, seed_lookup: DataFrame, layout: Layout) -> DataFrame:
     """Append missing trading stores to the written lookup and return it.
 
-    The first run copies ``seed_lookup`` into the workspace; later runs add
-    only stores still missing, so a rerun adds nothing.
+    The given lookup always keeps its rows as they are; stores that earlier
+    runs added stay too, so a rerun adds nothing.
     """
     spark = transactions.sparkSession
     path = layout.ref("store_lookup")
-    if not path_exists(spark, path):
-        seed_lookup.select(*[f.name for f in STORE_LOOKUP_SCHEMA.fields]).write.mode("overwrite").parquet(path)
-    current = spark.read.schema(STORE_LOOKUP_SCHEMA).parquet(path)
-    additions = materialize(lookups.new_store_rows(transactions, current))
-    refreshed = current.unionByName(additions)
+    current = seed_lookup.select(*[f.name for f in STORE_LOOKUP_SCHEMA.fields])
+    written = current_version(spark, path)
+    if written:
+        earlier = spark.read.schema(STORE_LOOKUP_SCHEMA).parquet(written)
+        current = current.unionByName(earlier.join(current.select("store_id"), "store_id", "left_anti"))
+    additions = lookups.new_store_rows(transactions, current)
+    refreshed = materialize(current.unionByName(additions))
     violations = lookups.constraint_violations(refreshed, "store_id", {"store_id_not_null": "store_id"}, {})
     if violations.where(F.col("violating_rows") > 0).limit(1).count() > 0:
         raise lookups.ConstraintViolation("the refreshed store lookup would repeat or lack store ids")
-    additions.write.mode("append").parquet(path)
-    return spark.read.schema(STORE_LOOKUP_SCHEMA).parquet(path)
+    return write_version(refreshed, path)
 
 
 def rebuild_margins(products: DataFrame, layout: Layout) -> DataFrame:

@@ -23,6 +23,7 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
         "spark.ui.enabled": "false",
@@ -42,7 +43,8 @@ def cluster_settings(total_cores: int, input_bytes: int) -> dict[str, str]:
     The initial shuffle partition count allows about 1 GiB of input per
     partition and at least four per core; adaptive execution then merges
     small partitions up to 256 MiB (by size, not by parallelism) and splits
-    skewed join partitions.  Scans read up to 512 MiB per task.
+    skewed join partitions, also where the rows are then grouped by the join
+    key and need another shuffle for it (sales of one very popular product).  Scans read up to 512 MiB per task.
     """
     gib = 1024**3
     partitions = max(total_cores * 4, input_bytes // gib)
@@ -53,5 +55,6 @@ def cluster_settings(total_cores: int, input_bytes: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024**2),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.files.maxPartitionBytes": str(512 * 1024**2),
     }

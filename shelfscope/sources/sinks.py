@@ -1,9 +1,9 @@
 """Writing tables: appends, replacements and the clustered fact layout.
 
 Every write goes to Parquet under a folder the caller names (normally the
-workspace of a data folder).  Replacements first cut the new rows' lineage
-with a reliable checkpoint, so a table can be rebuilt from its own previous
-version and a lost executor never forces a recomputation from the raw data.
+workspace of a data folder).  Tables that carry state from run to run are
+written as versions: a new one counts only when complete, so a stopped write
+loses no row.
 """
 
 from __future__ import annotations
@@ -49,15 +49,38 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: str) -> None:
     )
 
 
-def replace_table(df: DataFrame, table: str, reads_itself: bool = False) -> DataFrame:
-    """Replace ``table`` with ``df`` and read it back.
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table``, which can be computed anew at any time, with ``df`` and read it back."""
+    df.write.mode("overwrite").parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the latest complete version of a versioned table, or None before the first.
 
-    When ``df`` is computed from the table it replaces, its rows are first
-    checkpointed so the old files can be removed safely.
+    A version counts once Spark has marked its write as finished, so what a
+    stopped write leaves behind is never read.
     """
-    source = materialize(df) if reads_itself else df
-    source.write.mode("overwrite").parquet(table)
-    return df.sparkSession.read.schema(df.schema).parquet(table)
+    if not path_exists(spark, table):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((entry.getPath().getName() for entry in fs.listStatus(hpath)), reverse=True)
+    return next((f"{table}/{name}" for name in names if path_exists(spark, f"{table}/{name}/_SUCCESS")), None)
+
+
+def write_version(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the new version of a table that holds state, and read it back.
+
+    Earlier versions stay as they are: ``df`` may be computed from them, and
+    they remain current if this write is stopped.
+    """
+    latest = current_version(df.sparkSession, table)
+    number = int(latest.rsplit("/", 1)[1].split("-")[0]) + 1 if latest else 1
+    folder = f"{table}/{number:08d}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def write_clustered(

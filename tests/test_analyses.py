@@ -121,6 +121,16 @@ def test_promotion_periods_match_brute_force(spark, data_dir):
         assert s["avg_weekly_sales_during"] == avg.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
 
 
+def test_weeks_without_a_sale_lower_the_average(spark):
+    # Made-up weekly totals for the test: 10 in week 1, nothing in weeks 2 and 3, 10 under promotion in week 4.
+    rows = [(1, 1, Decimal("10.00"), 1, Decimal("0.00"), Decimal("10.00")), (1, 4, Decimal("10.00"), 1, Decimal("5.00"), Decimal("15.00"))]
+    money = "decimal(12,2)"
+    fact = spark.createDataFrame(rows, f"product_id bigint, week_no int, sales_value {money}, quantity int, "
+                                       f"total_discount_amount {money}, estimated_gross_shelf_value {money}")
+    row = analyses.promotion_before_after(fact).first()
+    assert (row["weeks_before"], row["avg_weekly_sales_before"], row["sales_lift_pct"]) == (3, Decimal("3.33"), Decimal("2.0000"))
+
+
 def test_household_segments_cover_every_shopper_once(spark, data_dir):
     out = runners.household_segment_clusters(spark, data_dir)
     rows = out.collect()

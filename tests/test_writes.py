@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.plans import loading, publish, runners
 from shelfscope.sources import deliveries as dl
+from shelfscope.sources.schemas import PRODUCT_SCHEMA
 from shelfscope.sources.sinks import write_clustered
 from shelfscope.sources.tables import RawTables
 
@@ -102,6 +103,50 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     assert_same(second, data_dir, dl.UPSERT_PRODUCT_DELIVERIES_SQL)
 
 
+def _stopped_write(spark, table):
+    """Leave behind what a write stopped half-way leaves: a newer folder without the mark of completion."""
+    os.makedirs(os.path.join(table, "99999999-stopped", "_temporary"))
+
+
+def test_product_master_survives_a_stopped_write(spark, scratch_dir):
+    # Made-up products and a made-up delivery for the test.
+    layout = loading.Layout(os.path.join(scratch_dir, "stopped-master"))
+    base = spark.createDataFrame([(i, 1, "GROCERY", "National", "A", "B", "1 OZ") for i in range(4)], PRODUCT_SCHEMA)
+    lines = [("product_1.csv", 1, ",".join(base.columns)), ("product_1.csv", 2, "2,1,DELI,National,A,B,1 OZ")]
+    deliveries = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    expected = _rows(loading.upsert_products(deliveries, base, layout))
+    assert [r[2] for r in expected] == ["GROCERY", "GROCERY", "DELI", "GROCERY"]
+    _stopped_write(spark, layout.raw("product_master"))
+    assert _rows(loading.current_products(spark, base, layout)) == expected
+    again = loading.upsert_products(deliveries, loading.current_products(spark, base, layout), layout)
+    assert _rows(again) == expected
+
+
+def test_store_lookup_survives_a_stopped_write_and_follows_the_given_one(spark, scratch_dir, data_dir):
+    layout = loading.Layout(os.path.join(scratch_dir, "stopped-lookup"))
+    raw = RawTables.load(spark, data_dir)
+    first = _rows(loading.refresh_store_lookup(raw.transactions, raw.stores, layout))
+    _stopped_write(spark, layout.ref("store_lookup"))
+    assert _rows(loading.refresh_store_lookup(raw.transactions, raw.stores, layout)) == first
+    renamed = raw.stores.withColumn("store_label", F.lit("Corner shop"))
+    later = loading.refresh_store_lookup(raw.transactions, renamed, layout)
+    assert later.count() == len(first)
+    assert later.where("store_label = 'Corner shop'").count() == raw.stores.count()
+
+
+def test_delivery_jobs_share_a_workspace_without_repeating_rows(spark, scratch_dir):
+    # A made-up delivery for the test.
+    header = "household_key,basket_id,day,product_id,quantity,sales_value,store_id,retail_disc,trans_time,week_no,coupon_disc,coupon_match_disc"
+    lines = [("transaction_data_1.csv", 1, header), ("transaction_data_1.csv", 2, "1,10,1,100,1,2.50,7,0.00,900,1,0.00,0.00")]
+    deliveries = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    layout = loading.Layout(os.path.join(scratch_dir, "one-workspace"))
+    loading.load_files(deliveries, dl.TRANSACTIONS, layout)
+    loading.quarantine_and_load(deliveries, layout)
+    loading.ingest_new_files(deliveries, dl.TRANSACTIONS, layout)
+    for table in ("transaction_data", "transaction_data_whole_files", "transaction_data_good_lines"):
+        assert spark.read.parquet(layout.raw(table)).count() == 1
+
+
 def test_margin_build_refuses_a_broken_table(spark, scratch_dir):
     from shelfscope.operators import lookups
 
