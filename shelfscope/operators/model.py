@@ -251,6 +251,12 @@ def rule_rates(products_dim: DataFrame) -> DataFrame:
     )
 
 
+def line_margin(rate: F.Column) -> F.Column:
+    """Estimated margin of a line at a rate, rounded on the line."""
+    sales = F.coalesce(F.col("sales_value"), F.lit(0).cast(T.DecimalType(12, 2)))
+    return F.round(sales * rate, 2).cast(T.DecimalType(18, 2))
+
+
 def with_margin(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Add department, margin rate (0.2500 without a department) and line margin.
 
@@ -259,10 +265,27 @@ def with_margin(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """
     joined = transactions.join(rates, "product_id", "left")
     rate = F.coalesce(F.col("estimated_margin_rate"), F.lit(DEFAULT_RATE).cast(T.DecimalType(5, 4)))
-    sales = F.coalesce(F.col("sales_value"), F.lit(0).cast(T.DecimalType(12, 2)))
     return joined.withColumn("estimated_margin_rate", rate.cast(T.DecimalType(5, 4))).withColumn(
-        "estimated_gross_margin", F.round(sales * F.col("estimated_margin_rate"), 2).cast(T.DecimalType(18, 2))
+        "estimated_gross_margin", line_margin(F.col("estimated_margin_rate"))
+    )
+
+
+def margin_changes(transactions: DataFrame, products_dim: DataFrame, margins: DataFrame, edited: DataFrame) -> DataFrame:
+    """Estimated margin per department with two margin tables, and the difference.
+
+    Lines without a department are reported as UNKNOWN and keep the default rate under both tables.
+    """
+    new_rates = edited.select("department", F.col("estimated_margin_rate").alias("edited_rate"))
+    rates = product_rates(products_dim, margins).join(new_rates, "department", "left")
+    lines = with_margin(transactions.select("product_id", "sales_value"), rates)
+    default = F.lit(DEFAULT_RATE).cast(T.DecimalType(5, 4))
+    summed = lines.groupBy(F.coalesce("department", F.lit("UNKNOWN")).alias("department")).agg(
+        F.sum("sales_value").cast(T.DecimalType(22, 2)).alias("total_sales"),
+        F.sum("estimated_gross_margin").cast(T.DecimalType(28, 2)).alias("original_margin"),
+        F.sum(line_margin(F.coalesce("edited_rate", default))).cast(T.DecimalType(28, 2)).alias("edited_margin"),
     )
+    change = (F.col("edited_margin") - F.col("original_margin")).cast(T.DecimalType(29, 2))
+    return summed.withColumn("margin_change", change)
 
 
 def fact_sales(

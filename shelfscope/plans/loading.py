@@ -11,6 +11,7 @@ neither skip nor repeat a file.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -217,3 +218,19 @@ def rebuild_margins(products: DataFrame, layout: Layout) -> DataFrame:
     if violations.limit(1).count() > 0:
         raise lookups.ConstraintViolation("margin assumptions break their constraints; table not written")
     return replace_table(margins, layout.ref("margin_assumptions"))
+
+
+def edit_margins(margins: DataFrame, edits: list[tuple[str, Decimal | None]], layout: Layout) -> DataFrame:
+    """Write the margin table with an analyst's rates per department and return it.
+
+    The last edit of a department wins; one that names no department of the table changes nothing.  If any
+    rate is missing or outside 0 to 1 the edits are refused, and the table is written as it was.
+    """
+    if any(rate is None or not 0 <= rate <= 1 for _, rate in edits):
+        edits = []
+    new_rates = margins.sparkSession.createDataFrame(list(dict(edits).items()), "department string, new_rate decimal(5,4)")
+    rate = F.coalesce("new_rate", "estimated_margin_rate").alias("estimated_margin_rate")
+    edited = margins.join(new_rates, "department", "left").select(
+        *[rate if c == "estimated_margin_rate" else c for c in margins.columns]
+    )
+    return write_version(edited, layout.ref("edited_margin_assumptions"))

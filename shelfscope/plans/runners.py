@@ -8,9 +8,11 @@ do so under the workspace of ``data_dir`` and return what they wrote.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import analyses, approx, lookups, model, profiling, reports, summaries, validation
+from shelfscope.operators import analyses, approx, assortment, cohorts, lookups, model, profiling, reports, summaries, validation
 from shelfscope.plans import loading, publish
 from shelfscope.plans.loading import Layout
 from shelfscope.plans.star import Star, build_star
@@ -531,3 +533,27 @@ def store_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend per shopping household, each scored 1 to 5 by quintile."""
     return analyses.household_rfm_scores(star_of(spark, data_dir).fact)
+
+
+def household_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households of each first-visit period that still shop in later periods, and their spend."""
+    return cohorts.household_retention(raw_tables(spark, data_dir).transactions)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by sales, split into the few that carry most of them and the long tail."""
+    return assortment.product_abc_classes(raw_tables(spark, data_dir).transactions)
+
+
+#: Rates tried out when none are given.
+EXAMPLE_RATES = [("GROCERY", Decimal("0.3000")), ("FLORAL", Decimal("0.5000"))]
+
+
+def edited_margin_rates(
+    spark: SparkSession, data_dir: str, edits: list[tuple[str, Decimal | None]] = EXAMPLE_RATES
+) -> DataFrame:
+    """Estimated margin per department before and after an analyst edits the margin table."""
+    raw, layout = raw_tables(spark, data_dir), Layout(workspace_for(spark, data_dir))
+    margins = loading.rebuild_margins(raw.products, layout)
+    edited = loading.edit_margins(margins, edits, layout)
+    return model.margin_changes(raw.transactions, model.dim_product(raw.products), margins, edited)
