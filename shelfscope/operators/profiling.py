@@ -405,11 +405,17 @@ def reconcile_row_counts(
     )
 
 
-def _as_metrics(one_row: DataFrame, section: str, columns: Sequence[str], prefix: str = "") -> DataFrame:
-    """Turn chosen columns of a one-row result into (section, metric, value) rows."""
-    texts = one_row.select(*[F.col(c).cast("string").alias(f"{prefix}{c}") for c in columns])
-    long = texts.unpivot([], [F.col(f"`{prefix}{c}`") for c in columns], "metric", "value")
-    return long.select(F.lit(section).alias("section"), "metric", "value")
+def _as_metrics(one_row: DataFrame, metrics: Sequence[tuple[str, str | Column, str]]) -> DataFrame:
+    """Turn columns of a result into rows, given as (section, metric, column), without computing it again."""
+    rows = [
+        F.struct(
+            F.lit(section).alias("section"),
+            (F.lit(metric) if isinstance(metric, str) else metric).alias("metric"),
+            F.col(column).cast("string").alias("value"),
+        )
+        for section, metric, column in metrics
+    ]
+    return one_row.select(F.inline(F.array(*rows)))
 
 
 def quality_summary(
@@ -434,34 +440,28 @@ def quality_summary(
         *[c.alias(f"{s}__{n}") for s, cols in sections.items() for n, c in cols.items()],
         *[c.alias(f"tx__{n}") for n, c in extra.items()],
     )
-    parts = [
-        _as_metrics(wide.select(*[F.col(f"{s}__{n}").alias(n) for n in cols]), s, list(cols))
-        for s, cols in sections.items()
-    ]
-    keys = key_uniqueness(products, demographics)
-    for table in ["product", "hh_demographic"]:
-        parts.append(
-            _as_metrics(
-                keys.where(F.col("table_name") == table),
-                "key_uniqueness",
-                ["total_rows", "distinct_keys", "duplicate_key_rows"],
-                prefix=f"{table}.",
-            )
+    profile = [(section, name, f"{section}__{name}") for section, columns in sections.items() for name in columns]
+    profile.append(("table_inventory", "transaction_data.row_count", "tx__rows"))
+    profile.append(("store_reconciliation", "distinct_transaction_stores", "tx__stores"))
+    parts = [_as_metrics(wide, profile)]
+    key_metrics = ["total_rows", "distinct_keys", "duplicate_key_rows"]
+    parts.append(
+        _as_metrics(
+            key_uniqueness(products, demographics),
+            [("key_uniqueness", F.concat("table_name", F.lit(f".{m}")), m) for m in key_metrics],
         )
-    parts.append(_as_metrics(orphan_product_rows(transactions, products), "orphan_product_rows", ["orphan_product_rows"]))
-    coverage = household_coverage(transactions, demographics)
-    parts.append(_as_metrics(coverage, "household_coverage", coverage.columns))
-    parts.append(_as_metrics(hierarchy_cardinality(products), "hierarchy_cardinality", list(hierarchy_columns())))
-    counts = wide.select(F.col("tx__rows").alias("transaction_data"))
-    for name, df in [("product", products), ("hh_demographic", demographics), ("store_lookup", stores)]:
-        counts = counts.crossJoin(df.agg(_rows().alias(name)))
-    parts.append(_as_metrics(counts, "table_inventory", list(counts.columns)).withColumn(
-        "metric", F.concat(F.col("metric"), F.lit(".row_count"))
-    ))
-    reconciliation = wide.select(F.col("tx__stores").alias("distinct_transaction_stores")).crossJoin(
-        stores.agg(_rows().alias("store_lookup_rows"))
     )
-    parts.append(_as_metrics(reconciliation, "store_reconciliation", list(reconciliation.columns)))
+    for section, profiled in [
+        ("orphan_product_rows", orphan_product_rows(transactions, products)),
+        ("household_coverage", household_coverage(transactions, demographics)),
+        ("hierarchy_cardinality", hierarchy_cardinality(products)),
+    ]:
+        parts.append(_as_metrics(profiled, [(section, c, c) for c in profiled.columns]))
+    for name, df in [("product", products), ("hh_demographic", demographics), ("store_lookup", stores)]:
+        counted = [("table_inventory", f"{name}.row_count", "rows")]
+        if name == "store_lookup":
+            counted.append(("store_reconciliation", "store_lookup_rows", "rows"))
+        parts.append(_as_metrics(df.agg(_rows().alias("rows")), counted))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
