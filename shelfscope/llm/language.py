@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from shelfscope.llm.samples import sample_by_label
+
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -51,12 +53,11 @@ def train(
     """Learn from a sample of about `max_documents` rows that have a text and a language.
 
     The three limits bound what training reads and what the model holds, whatever the size of the table;
-    prediction covers every row. Without any labelled row the model knows no language.
+    prediction covers every row. Rare languages give a larger share of their rows, so that they stay in.
+    Without any labelled row the model knows no language.
     """
     known = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    share = min(1.0, max_documents / max(1, known.count()))
-    drawn = F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = known.where(drawn) if share < 1 else known
+    sample, labelled_rows = sample_by_label(known, F.col(language_column), [id_column, text_column], max_documents)
     words = (
         sample.select(F.col(language_column).cast("string").alias("lang"), F.explode(words_of(F.col(text_column))).alias("word"))
         .where(F.length("word") <= 40)
@@ -75,6 +76,8 @@ def train(
     top_grams = gram_counts.where("count > 2").orderBy(F.desc("count"), "gram", "lang").limit(max_grams).collect()
     languages = sorted({row[0] for row in top_words} | {row[0] for row in top_grams})
     words.unpersist()
+    if labelled_rows and not languages and sample.isEmpty():
+        raise ValueError(f"none of {sum(labelled_rows.values())} labelled rows was drawn: their ids and texts do not differ enough")
     word_rows, word_weights = _log_frequencies(top_words, languages)
     gram_rows, gram_weights = _log_frequencies(top_grams, languages)
     grams_from = 1 + len(word_rows)  # row 0 weighs nothing
@@ -141,6 +144,7 @@ class WordWeights(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if self.used > len(self.model.weights) + REMEMBERED - 1:
+            self.clear()
             self.__init__(self.model)
         words = WORD.findall(text.lower()) if text else []
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
