@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import byte_bpe, contamination, language, near_duplicates, repeated_text
+from shelfscope.llm.numbering import NUMBER, numbered
 from shelfscope.llm.queries import table, vocabulary_file
 from shelfscope.llm.storage import shared_folder
 
@@ -22,15 +23,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each_family(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, one with the smallest id; an id may have several texts."""
+    rows = numbered(docs)
+    copies = near_duplicates.near_duplicates(rows, NUMBER).where("NOT kept").select(F.col("doc_id").alias(NUMBER))
+    return rows.join(copies, NUMBER, "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occurred before; every document stays, with what is left of its text."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    left = repeated_text.remove_repeats(docs, carried=others).withColumn("text", repeated_text.as_text(F.col("kept")))
+    rows = numbered(docs).withColumnRenamed("doc_id", "own_id")
+    left = repeated_text.remove_repeats(rows, NUMBER, carried=["own_id", *others]).drop("doc_id").withColumnRenamed("own_id", "doc_id")
+    left = left.withColumn("text", repeated_text.as_text(F.col("kept")))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import components
+from shelfscope.llm.numbering import NUMBER, ids_repeat, numbered
 from shelfscope.llm.storage import shared_folder, stored
 
 SHINGLE_WORDS = 5
@@ -150,13 +151,26 @@ def _mixed_buckets(buckets: DataFrame, groups: DataFrame, folder: str, name: str
     return stored(placed.join(largest.where("groups > 1"), "band").drop("groups"), folder, name)
 
 
+def _by_row(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The result for ids that repeat: rows are linked by numbers of their own, then named by their ids again."""
+    rows = numbered(docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text")))
+    found = near_duplicates(rows, NUMBER).select(F.col("doc_id").alias("number"), "n_shingles", F.col("component_id").alias("first"))
+    ids = rows.where(F.col(NUMBER).isNotNull())
+    found = found.join(ids.select(F.col(NUMBER).alias("number"), "doc_id"), "number", "left")
+    found = found.join(ids.select(F.col(NUMBER).alias("first"), F.col("doc_id").alias("component_id")), "first", "left")
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked id) and kept.
 
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at least 0.75,
     directly or through others. Null, empty and blank texts have no shingles and are linked with
-    nothing, nor are rows with a null id, which are kept. Rows that repeat an id share its component.
+    nothing, nor are rows with a null id, which are kept. Rows that repeat an id with the same text share a
+    component; other texts of that id are documents of their own.
     """
+    if ids_repeat(docs, id_column):
+        return _by_row(docs, id_column, text_column)
     folder = shared_folder(docs.sparkSession, "near-duplicates")
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     schema = "doc_id bigint, n_shingles long, set_id binary, bands array<long>"
