@@ -17,9 +17,14 @@ from shelfscope.llm.storage import shared_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language: null texts and those without letters."""
-    model = spark.sparkContext.broadcast(language.train(docs))
-    return docs.where(language.identify(F.col("text"), model)["lang"] != language.UNKNOWN)
+    """Drop documents without any recognisable language: null texts and those without letters.
+
+    Without labelled documents no language can be told from another, and every text with letters stays.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.identify(F.col("text"), spark.sparkContext.broadcast(model))["lang"] != language.UNKNOWN)
 
 
 def one_of_each_family(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

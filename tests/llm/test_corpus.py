@@ -33,3 +33,9 @@ def test_passages_are_cut_from_each_text_of_an_id(spark):
     found = corpus_pipeline.without_repeated_passages(spark, docs, "")
     assert found.columns == docs.columns
     assert sorted(map(tuple, found.select("doc_id", "text").collect())) == sorted([(1, shared), (2, a), (2, b)])
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = frame(spark, [(1, words(7, 20)), (2, "12 ½ !"), (3, None), (4, ""), (5, "漢字")])
+    found = corpus_pipeline.known_languages(spark, docs, "").select("doc_id").collect()
+    assert sorted(r.doc_id for r in found) == [1, 5]
