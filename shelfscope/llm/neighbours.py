@@ -51,6 +51,11 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([vectors, rest[:, None]], axis=1)
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """The power of two nearest to each vector's length."""
+    return np.exp2(np.round(np.log2((vectors**2).sum(axis=1)) / 2))
+
+
 def build_tree(ids: np.ndarray, vectors: np.ndarray, longest: float) -> Tree:
     """Halve by distance from a vantage point until LEAF vectors are left; equal vectors may part."""
     points, draw = _lifted(vectors, longest), np.random.default_rng(0)
@@ -74,6 +79,7 @@ def search(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, facto
     nearest_rows = np.full((len(queries), k), len(tree.ids))
     best = np.full((len(queries), k), -np.inf)
     slack = 1e-7 * tree.longest
+    query_units, vector_units = _units(queries), _units(tree.vectors)
 
     def reach(rows: np.ndarray) -> np.ndarray:
         """Distance of the k-th nearest so far."""
@@ -83,12 +89,13 @@ def search(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, facto
         if not len(rows):
             return
         if node.rows is not None:
-            scores = queries[rows] @ tree.vectors[node.rows].T
+            # Rounded by the lengths of both vectors, so that equal vectors tie whatever the order of summation was.
+            unit = query_units[rows][:, None] * vector_units[node.rows][None]
+            scores = np.round(queries[rows] @ tree.vectors[node.rows].T / unit, 13) * unit
             scores[query_ids[rows][:, None] == tree.ids[node.rows][None]] = -np.inf
-            near = (scores >= best[rows, -1:] - 1e-12).any(axis=1)
+            near = (scores >= best[rows, -1:]).any(axis=1)
             rows, scores = rows[near], scores[near]
-            # Rounded, so that equal vectors tie whatever the order of summation was.
-            both = np.round(np.concatenate([best[rows], scores], axis=1), 13)
+            both = np.concatenate([best[rows], scores], axis=1)
             both_rows = np.concatenate([nearest_rows[rows], np.broadcast_to(node.rows, scores.shape)], axis=1)
             first = np.lexsort((both_rows, -both), axis=1)[:, :k]
             best[rows] = np.take_along_axis(both, first, axis=1)

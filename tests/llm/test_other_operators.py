@@ -47,6 +47,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_of_very_short_and_mixed_vectors():
+    draw = np.random.default_rng(4)
+    for scale in (np.full(600, 1e-9), 10.0 ** draw.integers(-9, 3, 600)):
+        vectors = draw.normal(size=(600, 8)) * scale[:, None]
+        ids, longest = np.arange(600), np.sqrt((vectors**2).sum(axis=1).max())
+        found = neighbours.search(neighbours.build_tree(ids, vectors, longest), ids[:40], vectors[:40], 5, 1.0)
+        scores = vectors[:40] @ vectors.T
+        scores[ids[:40], ids[:40]] = -np.inf
+        assert (found == np.argsort(-scores, axis=1)[:, :5]).all()
+
+
 def cheapest(roles):
     """Lowest cost over every assignment of states."""
     best = chat.NEVER
