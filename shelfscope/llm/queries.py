@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import byte_bpe, chat, contamination, language, near_duplicates, neighbours, quality
-from shelfscope.llm import repeated_text, token_files, warc
+from shelfscope.llm import ranked_search, repeated_text, sharding, token_files, warc
 from shelfscope.llm.storage import shared_folder
 
 
@@ -121,3 +121,19 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """The shard of every document, and its place there; shards have about equal sizes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.into_shards(docs, shards, shared_folder(spark, "shards"), ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def documents_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return ranked_search.ranked(docs, items, shared_folder(spark, "search"))
