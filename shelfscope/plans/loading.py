@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from shelfscope.operators import lookups
 from shelfscope.sources import deliveries as dl
 from shelfscope.sources.schemas import STORE_LOOKUP_SCHEMA
-from shelfscope.sources.sinks import append_batch, current_version, overwrite_partitions, path_exists, replace_table, write_version
+from shelfscope.sources.sinks import append_batch, current_version, overwrite_partitions, path_exists, write_version
 from shelfscope.sources.tables import materialize
 
 LEDGER_SCHEMA = T.StructType(
@@ -217,7 +217,7 @@ def rebuild_margins(products: DataFrame, layout: Layout) -> DataFrame:
     violations = lookups.margin_constraint_violations(margins).where(F.col("violating_rows") > 0)
     if violations.limit(1).count() > 0:
         raise lookups.ConstraintViolation("margin assumptions break their constraints; table not written")
-    return replace_table(margins, layout.ref("margin_assumptions"))
+    return write_version(margins, layout.ref("margin_assumptions"))
 
 
 def edit_margins(margins: DataFrame, edits: list[tuple[str, Decimal | None]], layout: Layout) -> DataFrame:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import analyses, approx, assortment, cohorts, lookups, model, profiling, reports, summaries, validation
-from shelfscope.plans import loading, publish
+from shelfscope.plans import join_ready, loading, publish
 from shelfscope.plans.loading import Layout
 from shelfscope.plans.star import Star, build_star
 from shelfscope.sources import deliveries as dl
@@ -347,6 +347,16 @@ def publish_analytics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.relation_counts(relations)
 
 
+def build_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw, reference and analytics layers under names that last; list their columns and descriptions."""
+    return publish.build_layers(raw_tables(spark, data_dir), layout_of(spark, data_dir))
+
+
+def write_join_ready_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store lines, products and demographics by their join keys; report on the stored tables."""
+    return join_ready.write_join_ready(raw_tables(spark, data_dir), layout_of(spark, data_dir))
+
+
 def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty KPIs through the published model against the baseline from raw tables."""
     return publish.reconcile_published_kpis(raw_tables(spark, data_dir), layout_of(spark, data_dir))

@@ -70,15 +70,20 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return next((f"{table}/{name}" for name in names if path_exists(spark, f"{table}/{name}/_SUCCESS")), None)
 
 
+def next_version(spark: SparkSession, table: str) -> str:
+    """A new folder for the next version of a versioned table; it counts once a write to it is complete."""
+    latest = current_version(spark, table)
+    number = int(latest.rsplit("/", 1)[1].split("-")[0]) + 1 if latest else 1
+    return f"{table}/{number:08d}-{uuid.uuid4().hex}"
+
+
 def write_version(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as the new version of a table that holds state, and read it back.
 
     Earlier versions stay as they are: ``df`` may be computed from them, and
     they remain current if this write is stopped.
     """
-    latest = current_version(df.sparkSession, table)
-    number = int(latest.rsplit("/", 1)[1].split("-")[0]) + 1 if latest else 1
-    folder = f"{table}/{number:08d}-{uuid.uuid4().hex}"
+    folder = next_version(df.sparkSession, table)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
