@@ -172,6 +172,39 @@ def aggregate_measures(
     return grouped.select(*keys, *measure_columns(names))
 
 
+#: Measures that count different values of a column; all others of BASE add up.
+DISTINCT_OF = {"basket_count": "basket_id", "household_count": "household_key", "store_count": "store_id", "product_count": "product_id"}
+
+
+def measures_at_all_levels(lines: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The named measures for every way of grouping by none, some or all of ``by``, from one read of the lines.
+
+    ``level`` joins the columns a row is grouped by with '+', or is 'all'.
+    Columns not grouped by are NULL there, and so is the group of lines
+    without a value.  The 'all' row is there even without lines.
+
+    Lines are first added up per group and per value that is counted, so the
+    rows that are repeated for each level are few and narrow.
+    """
+    base = _base_needed(names)
+    counted = [DISTINCT_OF[n] for n in base if n in DISTINCT_OF]
+    sums = [n for n in base if n not in DISTINCT_OF]
+    keys = [*by, *[c for c in counted if c not in by]]
+    groups = lines.groupBy(*keys).agg(*[BASE[n](False).alias(n) for n in sums], F.lit(True).alias("_has_lines"))
+    no_line = groups.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in groups.schema])
+    values = [F.sum(n).alias(n) if n in sums else F.count_distinct(f"_{DISTINCT_OF[n]}").alias(n) for n in base]
+    levels = (
+        groups.union(no_line)
+        .withColumns({f"_{c}": F.col(c) for c in counted})
+        .cube(*by)
+        .agg(*values, F.grouping_id().alias("_left_out"), F.count("_has_lines").alias("_groups"))
+        .where((F.col("_groups") > 0) | (F.col("_left_out") == (1 << len(by)) - 1))
+    )
+    used = [F.when(F.col("_left_out").bitwiseAND(F.lit(1 << (len(by) - 1 - i))) == 0, F.lit(c)) for i, c in enumerate(by)]
+    level = F.coalesce(F.nullif(F.concat_ws("+", *used), F.lit("")), F.lit("all"))
+    return levels.select(level.alias("level"), *by, *measure_columns(names))
+
+
 def _base_sql(null_as_zero: bool) -> dict[str, str]:
     sales = "coalesce(sales_value, 0)" if null_as_zero else "sales_value"
     units = "coalesce(quantity, 0)" if null_as_zero else "quantity"

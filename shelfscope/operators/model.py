@@ -8,6 +8,7 @@ quality flag.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -257,13 +258,25 @@ def line_margin(rate: F.Column) -> F.Column:
     return F.round(sales * rate, 2).cast(T.DecimalType(18, 2))
 
 
+def shuffled_anew(rows: DataFrame) -> DataFrame:
+    """The same rows, with their present distribution forgotten.
+
+    Spark splits the lines of a very popular product among tasks only where
+    both sides of a join are shuffled for it, not where one side still lies
+    as its grouping left it.  Merging into more partitions than there are
+    moves nothing, but makes a join that shuffles its lines shuffle these
+    (few) rows too.  A broadcast join is not affected.
+    """
+    return rows.coalesce(1 << 20)
+
+
 def with_margin(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Add department, margin rate (0.2500 without a department) and line margin.
 
     The margin is rounded on each line, then summed by the reports.  Lines of
     products missing from the dimension keep a NULL department.
     """
-    joined = transactions.join(rates, "product_id", "left")
+    joined = transactions.join(shuffled_anew(rates), "product_id", "left")
     rate = F.coalesce(F.col("estimated_margin_rate"), F.lit(DEFAULT_RATE).cast(T.DecimalType(5, 4)))
     return joined.withColumn("estimated_margin_rate", rate.cast(T.DecimalType(5, 4))).withColumn(
         "estimated_gross_margin", line_margin(F.col("estimated_margin_rate"))
@@ -280,7 +293,7 @@ def margin_changes(transactions: DataFrame, products_dim: DataFrame, margins: Da
     lines = with_margin(transactions.select("product_id", "sales_value"), rates)
     default = F.lit(DEFAULT_RATE).cast(T.DecimalType(5, 4))
     summed = lines.groupBy(F.coalesce("department", F.lit("UNKNOWN")).alias("department")).agg(
-        F.sum("sales_value").cast(T.DecimalType(22, 2)).alias("total_sales"),
+        F.sum(F.coalesce("sales_value", F.lit(0))).cast(T.DecimalType(22, 2)).alias("total_sales"),
         F.sum("estimated_gross_margin").cast(T.DecimalType(28, 2)).alias("original_margin"),
         F.sum(line_margin(F.coalesce("edited_rate", default))).cast(T.DecimalType(28, 2)).alias("edited_margin"),
     )
@@ -292,18 +305,23 @@ def fact_sales(
     transactions: DataFrame,
     products_dim: DataFrame,
     margins: DataFrame | None = None,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """The sales fact: one row per raw line with discounts, margin and flag.
 
     Without ``margins`` the rates come from the margin rules themselves;
     with a margin table, each product's department is looked up in it.
+    ``attributes`` are further product columns that the same join brings.
     """
     lines = with_quality_flag(with_discounts(transactions))
     if margins is None:
         rates = rule_rates(products_dim)
     else:
         rates = product_rates(products_dim, margins)
-    return with_margin(lines, rates).select(*FACT_COLUMNS)
+    more = [c for c in attributes if c not in FACT_COLUMNS]
+    if more:
+        rates = rates.join(products_dim.select("product_id", *more), "product_id", "left")
+    return with_margin(lines, rates).select(*FACT_COLUMNS, *more)
 
 
 # DuckDB text of the model, as common table expressions over the raw tables

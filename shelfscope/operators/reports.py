@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.arithmetic import ratio, ratio_sql
-from shelfscope.functions.measures import MATCHED, aggregate_measures, measures_sql
+from shelfscope.functions.measures import MATCHED, aggregate_measures, measures_at_all_levels, measures_sql
 from shelfscope.operators import summaries
 from shelfscope.operators.model import DIM_CALENDAR_SQL, DIM_HOUSEHOLD_SQL, DIM_PRODUCT_SQL, DIM_STORE_SQL, FACT_SALES_SQL
 from shelfscope.plans.star import Star, measures, with_calendar
@@ -42,6 +42,26 @@ def measures_by_department_year(star: Star) -> DataFrame:
     return measures(star, names, by=["department", "retail_year"], filters=matched)
 
 
+LEVEL_MEASURES = [
+    "total_sales",
+    "units_sold",
+    "basket_count",
+    "average_basket_value",
+    "total_discount_amount",
+    "discount_pressure_pct",
+    "estimated_gross_margin",
+    "estimated_margin_pct",
+    "household_count",
+    "sales_per_household",
+]
+LEVELS = ["department", "store_id", "retail_year"]
+
+
+def report_measure_levels(star: Star) -> DataFrame:
+    """The report's measures at every combination of department, store and retail year, and over all lines."""
+    return measures_at_all_levels(with_calendar(star.fact), LEVEL_MEASURES, LEVELS)
+
+
 def sales_contribution(star: Star, levels: tuple[str, ...] = ("department", "commodity_desc")) -> DataFrame:
     """Sales and margin per product-hierarchy group, with shares of the parent and of all sales.
 
@@ -51,10 +71,7 @@ def sales_contribution(star: Star, levels: tuple[str, ...] = ("department", "com
     sales for a single level).  Lines of products missing from the dimension
     take NULL attributes.
     """
-    attributes = [c for c in levels if c != "product_id"]
-    lines = star.fact.drop("department").join(
-        star.products.select("product_id", *attributes), "product_id", "left"
-    )
+    lines = star.lines_with_products(levels)
     per_group = aggregate_measures(lines, ["total_sales", "estimated_gross_margin"], list(levels))
     parents = list(levels[:-1])
     parent = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(1))
@@ -70,7 +87,7 @@ def sales_contribution(star: Star, levels: tuple[str, ...] = ("department", "com
 
 
 def _contribution(star: Star, attribute: str) -> DataFrame:
-    lines = star.fact.join(star.products.select("product_id", attribute), "product_id", "left")
+    lines = star.lines_with_products([attribute])
     names = ["total_sales", "estimated_gross_margin", "basket_count", "estimated_margin_pct"]
     per_group = aggregate_measures(lines, names, [attribute])
     return _with_grand_total(per_group).select(
@@ -665,3 +682,13 @@ SELECT store_id, CAST(trans_time // 100 AS INTEGER) AS hour_of_day,
        {measures_sql(["transaction_rows", "total_sales", "basket_count", "average_basket_value"])}
 FROM fact GROUP BY 1, 2
 """
+
+REPORT_MEASURE_LEVELS_SQL = f"""
+WITH fact AS ({FACT_SALES_SQL}), cal AS ({DIM_CALENDAR_SQL}),
+lines AS (SELECT fact.*, cal.retail_year FROM fact LEFT JOIN cal ON fact.day = cal.day AND fact.week_no = cal.week_no)
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(department) = 0 THEN 'department' END,
+                                 CASE WHEN grouping(store_id) = 0 THEN 'store_id' END,
+                                 CASE WHEN grouping(retail_year) = 0 THEN 'retail_year' END), ''), 'all') AS level,
+       department, store_id, retail_year, {measures_sql(LEVEL_MEASURES)}
+FROM lines GROUP BY CUBE (department, store_id, retail_year)
+"""

@@ -98,8 +98,15 @@ def product_performance(
     the unrounded share of gross value given away reaches ``min_pressure``.
     The NULL product id is one row; products missing from the dimension keep
     NULL attributes.
+
+    Lines are grouped by the complement of their product id.  It tells the
+    same groups apart, but Spark can't reuse the join of lines and products
+    for it, so it may split the lines of a very popular product among tasks,
+    add them up there, and shuffle only the sums.
     """
-    per_product = aggregate_measures(fact, PRODUCT_MEASURES, ["product_id"], null_as_zero=True)
+    other_side = F.bitwise_not(F.col("product_id")).alias("product_id")
+    per_product = aggregate_measures(fact, PRODUCT_MEASURES, [other_side], null_as_zero=True)
+    per_product = per_product.withColumn("product_id", F.bitwise_not("product_id"))
     attrs = products_dim.select("product_id", *PRODUCT_ATTRIBUTES)
     joined = per_product.join(attrs, "product_id", "left")
     gross, disc = F.col("estimated_gross_shelf_value"), F.col("total_discount_amount")

@@ -324,10 +324,9 @@ def incremental_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def upsert_product_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written product master, or the raw product table before the first merge."""
-    layout = layout_of(spark, data_dir)
-    base = loading.current_products(spark, raw_tables(spark, data_dir).products, layout)
-    return loading.upsert_products(deliveries_of(spark, data_dir), base, layout)
+    """The product table with delivered products corrected or added, written as the new product master."""
+    products = read_table(spark, data_dir, "product")
+    return loading.upsert_products(deliveries_of(spark, data_dir), products, layout_of(spark, data_dir))
 
 
 def store_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,6 +374,12 @@ def measures_by_department_year(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.measures_by_department_year(star_of(spark, data_dir))
 
 
+def report_measure_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures at every combination of department, store and retail year, published as a table."""
+    found = reports.report_measure_levels(star_of(spark, data_dir))
+    return publish.publish_report("report_measure_levels", found, layout_of(spark, data_dir))
+
+
 def sales_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and margin per product-hierarchy group, with shares of the parent and of all sales."""
     return reports.sales_contribution(star_of(spark, data_dir))

@@ -1,8 +1,7 @@
 """The star model as one object, and measures under any grouping and filter.
 
 ``Star`` holds the fact, the four dimensions and the margin table.  Building
-it is lazy; only a given (written or edited) margin table costs one cheap
-size check, which decides whether that table may be broadcast.
+it is lazy.
 
 ``measures`` evaluates any of the named report measures over the fact,
 grouped by fact or dimension columns and restricted by dimension filters.
@@ -41,11 +40,26 @@ class Star:
 
     PARTS = ("fact", "products", "households", "stores", "calendar", "margins")
 
-    def __init__(self, **parts: DataFrame | Callable[[], DataFrame]):
+    def __init__(
+        self, product_lines: Callable[[Sequence[str]], DataFrame] | None = None, **parts: DataFrame | Callable[[], DataFrame]
+    ):
         unknown = set(parts) - set(self.PARTS)
         if unknown:
             raise ValueError(f"unknown star parts: {sorted(unknown)}")
         self._parts = dict(parts)
+        self._product_lines = product_lines
+
+    def lines_with_products(self, attributes: Sequence[str]) -> DataFrame:
+        """Fact lines with columns of their product; NULL for a product missing from the dimension.
+
+        Lines meet the products in one join, also where the fact is computed
+        on the way.  After it they are grouped by something else, so Spark is
+        free to split the lines of a very popular product among tasks.
+        """
+        if self._product_lines:
+            return self._product_lines(attributes)
+        columns = [c for c in attributes if c not in self.fact.columns]
+        return self.fact.join(self.products.select("product_id", *columns), "product_id", "left")
 
     def __getattr__(self, name: str) -> DataFrame:
         parts = self.__dict__.get("_parts", {})
@@ -61,7 +75,8 @@ class Star:
         return getattr(self, name)
 
     def replace(self, **changes: DataFrame | Callable[[], DataFrame]) -> "Star":
-        return Star(**{**self._parts, **changes})
+        lines = None if {"fact", "products"} & changes.keys() else self._product_lines
+        return Star(product_lines=lines, **{**self._parts, **changes})
 
 
 def build_star(raw: RawTables, store_lookup: DataFrame | None = None, margins: DataFrame | None = None) -> Star:
@@ -85,6 +100,7 @@ def build_star(raw: RawTables, store_lookup: DataFrame | None = None, margins: D
         return model.dim_store(lookup)
 
     return Star(
+        product_lines=lambda attributes: model.fact_sales(raw.transactions, products_dim, margins, attributes),
         fact=fact,
         products=products_dim,
         households=lambda: model.dim_household(raw.transactions, raw.demographics),

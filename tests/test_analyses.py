@@ -6,6 +6,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.operators import analyses, approx, model
 from shelfscope.plans import runners
@@ -145,6 +146,15 @@ def test_household_segments_cover_every_shopper_once(spark, data_dir):
         assert abs(r["total_sales"] - float(sales[r["household_key"]])) < 1e-6
 
 
+def test_segment_features_name_their_departments(spark, data_dir):
+    assert analyses.share_names(["MEAT", "Meat", "MEAT-PCKGD", "OTHER", "漢"]) == [
+        "share_of_meat", "share_of_meat_no_2", "share_of_meat_pckgd", "share_of_other", "share_of_",
+    ]
+    fact = runners.fact_sales(spark, data_dir).withColumn("department", F.lit("OTHER"))
+    row = analyses.household_segment_clusters(fact, k=2).where("total_sales > 0").first()
+    assert (row["share_of_other"], row["share_of_all_others"]) == (1.0, 0.0)
+
+
 def test_dimension_sizes_are_parsed_from_cleaned_labels(spark):
     # Made-up product rows for the test.
     rows = [(1, 1, "GROCERY", "National", "A", "B", "6/12 OZ"), (2, 1, "GROCERY", "National", "A", "B", " "),

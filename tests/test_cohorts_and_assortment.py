@@ -37,3 +37,15 @@ def test_edited_rates_change_only_their_departments(spark):
         assert (r["margin_change"] != 0) == (r["department"] in ("GROCERY", "FLORAL"))
     refused = runners.edited_margin_rates(spark, data_dir, [("GROCERY", Decimal("0.3")), ("DELI", Decimal("1.5"))])
     assert all(r["margin_change"] == 0 for r in refused.collect())
+
+
+def test_a_department_without_sales_values_has_zero_margin(spark):
+    # A made-up department whose lines carry no amount.
+    from shelfscope.operators import lookups, model
+    from shelfscope.sources.schemas import PRODUCT_SCHEMA
+
+    products = spark.createDataFrame([(1, 1, "SPIRITS", "b", "c", "d", "")], PRODUCT_SCHEMA)
+    lines = spark.sql("SELECT 1L AS product_id, CAST(NULL AS DECIMAL(12,2)) AS sales_value")
+    margins = lookups.margin_assumptions(products)
+    row = model.margin_changes(lines, model.dim_product(products), margins, margins).first()
+    assert tuple(row) == ("SPIRITS", 0, 0, 0, 0)

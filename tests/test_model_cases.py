@@ -268,6 +268,21 @@ def test_empty_fact_gives_one_kpi_row(raw):
     assert row["total_sales"] is None and row["average_basket_value"] is None
 
 
+def test_levels_without_lines_and_against_single_groupings(raw):
+    from shelfscope.operators import reports
+
+    star = build_star(raw)
+    names = reports.LEVEL_MEASURES
+    levels = reports.report_measure_levels(star)
+    for level in ([], ["department"], ["department", "retail_year"]):
+        name = "+".join(level) or "all"
+        alone = measures(star, names, by=level).select(*level, *names)
+        assert levels.where(F.col("level") == name).select(*level, *names).exceptAll(alone).isEmpty()
+        assert levels.where(F.col("level") == name).count() == alone.count()
+    empty = reports.report_measure_levels(star.replace(fact=star.fact.limit(0))).collect()
+    assert [(r.level, r.basket_count, r.total_sales) for r in empty] == [("all", 0, None)]
+
+
 def test_bad_csv_lines_refuse_their_file(spark):
     lines = [
         ("transaction_data_a.csv", 1, "header"),

@@ -89,6 +89,7 @@ REPORT_CASES = {
     name: (getattr(runners, name), getattr(reports, name.upper() + "_SQL"))
     for name in [
         "measures_by_department_year",
+        "report_measure_levels",
         "sales_contribution",
         "brand_contribution",
         "manufacturer_contribution",

@@ -103,6 +103,21 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     assert_same(second, data_dir, dl.UPSERT_PRODUCT_DELIVERIES_SQL)
 
 
+def test_product_merge_follows_the_product_table(spark, tmp_path):
+    # Made-up products: between two runs one is removed and one is new.
+    def folder(name, ids):
+        rows = [(i, 1, "GROCERY", "National", "A", "B", "1 OZ") for i in ids]
+        spark.createDataFrame(rows, PRODUCT_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    lines = [("product_1.csv", 1, "header"), ("product_1.csv", 2, "2,1,DELI,National,A,B,1 OZ")]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{tmp_path}/csv_deliveries.parquet")
+    for ids, expected in [([1, 2], [1, 2]), ([2, 3], [2, 3])]:
+        folder("product", ids)
+        spark.catalog.clearCache()
+        merged = runners.upsert_product_deliveries(spark, str(tmp_path))
+        assert sorted(r.product_id for r in merged.collect()) == expected
+
+
 def _stopped_write(spark, table):
     """Leave behind what a write stopped half-way leaves: a newer folder without the mark of completion."""
     os.makedirs(os.path.join(table, "99999999-stopped", "_temporary"))
