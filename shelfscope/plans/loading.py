@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,7 +96,7 @@ def quarantine_and_load(deliveries: DataFrame, layout: Layout) -> DataFrame:
     return written.select("file_name", "line_no", "line")
 
 
-def _file_batch(file_name: F.Column) -> F.Column:
+def file_batch(file_name: Column) -> Column:
     """Deterministic batch id of one delivered file."""
     return F.concat(F.lit("file-"), F.sha2(file_name, 256))
 
@@ -143,7 +143,7 @@ def ingest_new_files(deliveries: DataFrame, kind: dl.DeliveryKind, layout: Layou
     rows = parsed.join(loaded_files, "file_name", "left_semi").select(
         *[f.name for f in kind.schema.fields], "file_name", "line_no"
     )
-    overwrite_partitions(rows.withColumn("load_id", _file_batch(F.col("file_name"))), layout.raw(kind.name), "load_id")
+    overwrite_partitions(rows.withColumn("load_id", file_batch(F.col("file_name"))), layout.raw(kind.name), "load_id")
     entries = file_status.select(
         "file_name",
         "status",

@@ -12,8 +12,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import analyses, approx, assortment, cohorts, lookups, model, profiling, reports, summaries, validation
-from shelfscope.plans import join_ready, loading, publish
+from shelfscope.operators import affinity, analyses, approx, assortment, cohorts, labels, lookups, model, profiling, reports, summaries, validation
+from shelfscope.plans import join_ready, loading, nightly, publish
 from shelfscope.plans.loading import Layout
 from shelfscope.plans.star import Star, build_star
 from shelfscope.sources import deliveries as dl
@@ -356,6 +356,17 @@ def write_join_ready_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_ready.write_join_ready(raw_tables(spark, data_dir), layout_of(spark, data_dir))
 
 
+def nightly_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all delivered lines, rebuild and publish everything, and compare department sales before and after."""
+    return nightly.nightly_run(raw_tables(spark, data_dir), deliveries_of(spark, data_dir), layout_of(spark, data_dir))
+
+
+def product_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard label of every department, brand and commodity label, published as a reference table."""
+    found = labels.product_label_mapping(read_table(spark, data_dir, "product"))
+    return publish.publish_report("product_labels", found, layout_of(spark, data_dir), layer="ref")
+
+
 def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty KPIs through the published model against the baseline from raw tables."""
     return publish.reconcile_published_kpis(raw_tables(spark, data_dir), layout_of(spark, data_dir))
@@ -560,6 +571,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.product_abc_classes(raw_tables(spark, data_dir).transactions)
 
 
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products often bought in the same basket, and how far that exceeds chance."""
+    return affinity.product_affinity(read_table(spark, data_dir, "transaction_data"))
+
+
 #: Rates tried out when none are given.
 EXAMPLE_RATES = [("GROCERY", Decimal("0.3000")), ("FLORAL", Decimal("0.5000"))]
 
