@@ -8,7 +8,6 @@ of any length (a whole line of dashes, say) stays fast.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscope.llm.chunks import encode_texts, in_order, join_lists
+from shelfscope.llm.workers import kept
 
 #: Contractions, words, numbers and symbol runs with the space before them, and white space.
 SPLIT_PATTERN = (
@@ -222,10 +222,9 @@ class BytePairCodec:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), joined.buffers()[2]])
 
 
-@lru_cache(maxsize=2)
 def codec(rank_file: bytes) -> BytePairCodec:
     """One codec per Python worker, kept from task to task."""
-    return BytePairCodec(rank_file)
+    return kept(BytePairCodec, rank_file)
 
 
 def encode(text: Column, rank_file: bytes) -> Column:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are encoded in groups of about this size, which bounds the memory their chunks take.
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 1 << 23
 
 
 def encode_texts(texts: pa.Array, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from shelfscope.llm.samples import sample_by_label
+from shelfscope.llm.workers import kept, texts_of
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 5
+#: Longer words are learned in overlapping pieces.
+LONGEST_WORD = 40
 #: Words held by a worker before it forgets those that training did not keep.
 REMEMBERED = 300_000
 
@@ -36,9 +38,19 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def words(text: str | None) -> list[str]:
+    """Runs of letters. Other signs that Python's \\w lets through, such as fractions, are no words by themselves."""
+    return [word for word in WORD.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word))] if text else []
+
+
 @F.arrow_udf(ArrayType(StringType()))
 def words_of(texts: pa.Array) -> pa.Array:
-    return pa.array([WORD.findall(t.lower()) if t else [] for t in texts.to_pylist()], pa.list_(pa.string()))
+    """Words to learn from. Long runs, as in languages without spaces, come in pieces that give all their n-grams."""
+    pieces = [
+        [word[i : i + LONGEST_WORD] for word in words(text) for i in range(0, max(1, len(word) - LONGEST_GRAM + 1), LONGEST_WORD - LONGEST_GRAM + 1)]
+        for text in texts_of(texts)
+    ]
+    return pa.array(pieces, pa.list_(pa.string()))
 
 
 def train(
@@ -58,9 +70,8 @@ def train(
     """
     known = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
     sample, labelled_rows = sample_by_label(known, F.col(language_column), [id_column, text_column], max_documents)
-    words = (
+    counted = (
         sample.select(F.col(language_column).cast("string").alias("lang"), F.explode(words_of(F.col(text_column))).alias("word"))
-        .where(F.length("word") <= 40)
         .groupBy("lang", "word")
         .count()
         .persist()
@@ -71,11 +82,11 @@ def train(
         for n in range(1, LONGEST_GRAM + 1)
     ]
     fitting = F.filter(F.flatten(F.array(*grams)), lambda g: g != "_")
-    gram_counts = words.select("lang", F.explode(fitting).alias("gram"), "count").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    top_words = words.where("count > 1").orderBy(F.desc("count"), "word", "lang").limit(max_words).collect()
+    gram_counts = counted.select("lang", F.explode(fitting).alias("gram"), "count").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    top_words = counted.where("count > 1").orderBy(F.desc("count"), "word", "lang").limit(max_words).collect()
     top_grams = gram_counts.where("count > 2").orderBy(F.desc("count"), "gram", "lang").limit(max_grams).collect()
     languages = sorted({row[0] for row in top_words} | {row[0] for row in top_grams})
-    words.unpersist()
+    counted.unpersist()
     if labelled_rows and not languages and sample.isEmpty():
         raise ValueError(f"none of {sum(labelled_rows.values())} labelled rows was drawn: their ids and texts do not differ enough")
     word_rows, word_weights = _log_frequencies(top_words, languages)
@@ -146,8 +157,8 @@ class WordWeights(dict):
         if self.used > len(self.model.weights) + REMEMBERED - 1:
             self.clear()
             self.__init__(self.model)
-        words = WORD.findall(text.lower()) if text else []
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        found = WORD.findall(text.lower()) if text else []
+        rows = np.fromiter(map(self.__getitem__, found), np.int64, len(found))
         self.settle()
         rows = rows[rows >= 0]
         if not len(rows) or not self.model.languages:
@@ -159,12 +170,6 @@ class WordWeights(dict):
         return self.model.languages[best], float(likely[best] / likely.sum())
 
 
-@lru_cache(maxsize=1)
-def _of_worker(model: LanguageModel) -> WordWeights:
-    """The worker's copy of the model, kept from task to task."""
-    return WordWeights(model)
-
-
 def identify(text: Column, model: Broadcast) -> Column:
     """Struct of `lang` and `score` (0 to 1) for each whole text.
 
@@ -174,8 +179,8 @@ def identify(text: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
-        weights = _of_worker(model.value)
-        found = [weights.predict(text) for text in texts.to_pylist()]
+        weights = kept(WordWeights, model.value)
+        found = [weights.predict(text) for text in texts_of(texts)]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"]
         )

@@ -10,7 +10,6 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,13 @@ from tokenizers import Tokenizer
 from shelfscope.llm.chunks import encode_texts
 from shelfscope.llm.id_coding import BLOCK_IDS, SIDE_BY_SIDE, decode_blocks, encode_blocks
 from shelfscope.llm.storage import open_folder, stored
+from shelfscope.llm.workers import kept
+
+
+#: Chunks encoded in one call; each encoding takes much more memory than its ids.
+CHUNKS_AT_ONCE = 4096
 
 
-@lru_cache(maxsize=2)
 def tokenizer(tokenizer_json: bytes) -> Tokenizer:
     loaded = Tokenizer.from_buffer(tokenizer_json)
     loaded.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -35,8 +38,12 @@ def token_ids(texts: pa.Array, tokenizer_json: bytes) -> pa.ListArray:
     """Ids of each whole text, without special tokens."""
 
     def encode(chunks: pa.StringArray) -> pa.ListArray:
-        encoded = tokenizer(tokenizer_json).encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
-        return pa.array([e.ids for e in encoded], pa.list_(pa.int32()))
+        ids = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(chunks), CHUNKS_AT_ONCE):
+            some = chunks.slice(start, CHUNKS_AT_ONCE).to_pylist()
+            encoded = kept(tokenizer, tokenizer_json).encode_batch_fast(some, add_special_tokens=False)
+            ids.append(pa.array([e.ids for e in encoded], pa.list_(pa.int32())))
+        return pa.concat_arrays(ids)
 
     return encode_texts(texts, encode)
 
