@@ -13,7 +13,7 @@ from shelfscope.functions.cleaning import UNKNOWN
 
 LEVELS = ["department", "brand", "commodity_desc", "sub_commodity_desc"]
 #: Characters that Unicode calls white space.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def standard_label(label: str | None) -> str:
