@@ -18,7 +18,9 @@ GROUP_BYTES = 1 << 23
 
 def encode_texts(texts: pa.Array, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
     """Ids of each text; a null text has none. `encode` turns distinct chunks into their ids."""
-    return pa.concat_arrays([ids for group in _groups(texts) for ids in [_encode_group(group, encode)]])
+    ids = pa.concat_arrays([_encode_group(group, encode) for group in _groups(texts)])
+    pa.default_memory_pool().release_unused()  # the chunks took many times the memory of the ids
+    return ids
 
 
 def join_lists(lists: pa.ListArray, picks: pa.Array, ends: np.ndarray) -> pa.ListArray:

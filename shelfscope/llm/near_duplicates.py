@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm.components import components
 from shelfscope.llm.numbering import NUMBER, ids_repeat, numbered
 from shelfscope.llm.storage import shared_folder, stored
+from shelfscope.llm.workers import give_back, in_steps
 
 SHINGLE_WORDS = 5
 #: A pair at the similarity of 0.75 shares a band of 4 with probability 0.32, and none of 32 once in 200,000.
@@ -105,7 +106,7 @@ def _slices(texts: list[str | None], characters: int = 500_000) -> Iterator[tupl
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_steps(batches):
         texts = batch.column(1).to_pylist()
         sizes, names, keys = [], [], []
         for a, b in _slices(texts):
@@ -121,7 +122,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b, text of a, text of b) whose sets overlap enough: 100 * shared >= 75 * all."""
     last, known = None, np.zeros(0, U)
-    for batch in batches:
+    for batch in in_steps(batches):
         kept = []
         a, b, text_a, text_b = (column.to_pylist() for column in batch.columns)
         for i in range(len(a)):
@@ -134,7 +135,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_steps(batches):
         texts = batch.column(1).to_pylist()
         for a, b in _slices(texts):
             sets = shingle_sets(texts[a:b])
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     folder = shared_folder(docs.sparkSession, "near-duplicates")
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     schema = "doc_id bigint, n_shingles long, set_id binary, bands array<long>"
-    described = stored(rows.mapInArrow(_describe, schema), folder, "signatures")
+    described = stored(rows.mapInArrow(give_back(_describe), schema), folder, "signatures")
     # Equal sets stand as one from here on, under their smallest id.
     sets = described.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id", "n_shingles")
     sets = sets.agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
@@ -188,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
         b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
         full = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
-        return stored(full.mapInArrow(_similar, "a bigint, b bigint"), folder, name)
+        return stored(full.mapInArrow(give_back(_similar), "a bigint, b bigint"), folder, name)
 
     first = buckets.groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a")).where("a < b").select("a", "b")
     links = confirmed(first, "first-links")
@@ -201,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = _mixed_buckets(buckets, components(links, f"{folder}/second"), folder, "open-buckets")
     # Only shingles that others have can be shared: 100 * shared >= 75 * all needs enough of them.
     open_texts = texts.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    lone = open_texts.mapInArrow(_shingle_rows, "id bigint, shingle long").groupBy("shingle")
+    lone = open_texts.mapInArrow(give_back(_shingle_rows), "id bigint, shingle long").groupBy("shingle")
     lone = lone.agg(F.count("*").alias("documents"), F.min("id").alias("id")).where("documents = 1").groupBy("id").count()
     common = (F.col("n_shingles") - F.coalesce("count", F.lit(0))).alias("common")
     smallest = placed.groupBy("band").agg(F.min("n_shingles").alias("smallest"))

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from shelfscope.llm.storage import shared_folder, stored
 from shelfscope.llm.suffix_levels import SuffixLevels
+from shelfscope.llm.workers import give_back
 
 MATCH, SEED = 100, 24
 #: Texts are handled in slices below this size; longer ones are cut with an overlap of MATCH - 1 bytes.
@@ -211,8 +212,8 @@ def remove_repeats(
             out += _range_rows(ids[asked], starts[asked], ends[asked], parts, shard)
             yield pa.RecordBatch.from_pylist(out, schema=_RANGE_SCHEMA)
 
-    dealt = rows.mapInArrow(deal, f"{RANGES}, seeds binary, digests binary")
-    compared = stored(dealt.repartition(parts, "part").mapInArrow(compare, RANGES), folder, "compared")
+    dealt = rows.mapInArrow(give_back(deal), f"{RANGES}, seeds binary, digests binary")
+    compared = stored(dealt.repartition(parts, "part").mapInArrow(give_back(compare), RANGES), folder, "compared")
 
     number = F.pmod(F.col("doc_id").bitwiseXOR(F.shiftright("doc_id", 16)), F.lit(parts)).cast("int")
     number = F.coalesce(number, F.lit(0)).alias("part")
@@ -255,7 +256,7 @@ def remove_repeats(
     asked = compared.where("shard IS NOT NULL").groupBy("part")
     sent = rows.select("*", number).groupBy("part").cogroup(asked).applyInArrow(send, "shard int, doc_id bigint, start int, stretch binary")
     sent = sent.repartition(parts, "shard").sortWithinPartitions("doc_id", "start")
-    matched = stored(sent.mapInArrow(match, RANGES), folder, "matched")
+    matched = stored(sent.mapInArrow(give_back(match), RANGES), folder, "matched")
 
     def remove(documents: pa.Table, ranges: pa.Table) -> pa.Table:
         arrays = [_unpacked(row) for row in ranges.to_pylist()]

@@ -23,6 +23,23 @@ def kept(build: Callable, key: Hashable) -> Any:
     return _kept[build, key]
 
 
+def give_back(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same function over Arrow batches, which returns Arrow's spare memory when its task ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
+def in_steps(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces, so that few texts at a time become Python strings."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def texts_of(column: pa.Array, at_once: int = 500) -> Iterator[str | None]:
     """Texts of an Arrow column one by one, with only `at_once` of them in Python's memory."""
     for start in range(0, len(column), at_once):
