@@ -12,8 +12,23 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import affinity, analyses, approx, assortment, cohorts, labels, lookups, model, profiling, reports, summaries, validation
-from shelfscope.plans import join_ready, loading, nightly, publish
+from shelfscope.operators import (
+    affinity,
+    analyses,
+    approx,
+    assortment,
+    cohorts,
+    corrections,
+    labels,
+    lookups,
+    model,
+    profiling,
+    reports,
+    summaries,
+    trading,
+    validation,
+)
+from shelfscope.plans import exports, join_ready, loading, nightly, publish, withdrawal
 from shelfscope.plans.loading import Layout
 from shelfscope.plans.star import Star, build_star
 from shelfscope.sources import deliveries as dl
@@ -361,6 +376,16 @@ def nightly_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.nightly_run(raw_tables(spark, data_dir), deliveries_of(spark, data_dir), layout_of(spark, data_dir))
 
 
+def withdraw_delivery_file(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Take delivered transaction files (the last one by default) back out of the raw layer and all reports."""
+    return withdrawal.withdraw_files(raw_tables(spark, data_dir), deliveries_of(spark, data_dir), layout_of(spark, data_dir), names)
+
+
+def export_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report model as CSV files for BI tools and check what can be read back."""
+    return exports.export_report_model(raw_tables(spark, data_dir), layout_of(spark, data_dir))
+
+
 def product_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard label of every department, brand and commodity label, published as a reference table."""
     found = labels.product_label_mapping(read_table(spark, data_dir, "product"))
@@ -576,6 +601,28 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.product_affinity(read_table(spark, data_dir, "transaction_data"))
 
 
+def household_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products per household that it never bought but that go with what it buys."""
+    return affinity.household_product_offers(read_table(spark, data_dir, "transaction_data"))
+
+
+def product_correction_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past sales that delivered product corrections would move between departments, before they are merged."""
+    raw = raw_tables(spark, data_dir)
+    delivered = dl.good_rows(dl.parsed_kind(deliveries_of(spark, data_dir), dl.PRODUCTS), dl.PRODUCTS)
+    return corrections.product_correction_review(raw.transactions, raw.products, loading.merge_products(raw.products, delivered))
+
+
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's second retail year against its first, over the weeks that it traded in both."""
+    return trading.like_for_like_sales(read_table(spark, data_dir, "transaction_data"))
+
+
+def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks without a line between weeks in which a store traded."""
+    return trading.store_trading_gaps(read_table(spark, data_dir, "transaction_data"))
+
+
 #: Rates tried out when none are given.
 EXAMPLE_RATES = [("GROCERY", Decimal("0.3000")), ("FLORAL", Decimal("0.5000"))]
 
