@@ -7,7 +7,6 @@ normalised text once; matches are mapped back to words and characters of the ori
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -15,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.workers import kept, texts_of
+
 WINDOW_WORDS = 13
 #: Normalised bytes: small letters, digits and everything beyond ASCII make words, the rest separates them.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -48,7 +49,6 @@ def benchmark_parts(
     return [*parts, BenchmarkPart(tuple(items))]
 
 
-@lru_cache(maxsize=1)
 def automaton(part: BenchmarkPart) -> ahocorasick.Automaton | None:
     """Automaton over the windows, each with its number of words and the ids of the items that hold it."""
     windows: dict[str, tuple[int, set[str]]] = {}
@@ -108,18 +108,17 @@ def overlap(text: Column, parts: list[BenchmarkPart]) -> Column:
 
     @F.arrow_udf("n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>")
     def found(texts: pa.Array) -> pa.Array:
-        whole = [text or "" for text in texts.to_pylist()]
-        words, hits, items = [0] * len(whole), [[] for _ in whole], [set() for _ in whole]
+        words, hits, items = [0] * len(texts), [[] for _ in texts], [set() for _ in texts]
         for part in parts:
-            built = automaton(part)
-            for i, text in enumerate(whole):
-                words[i], ranges, ids = hits_in(text, built)
+            built = kept(automaton, part)
+            for i, text in enumerate(texts_of(texts)):
+                words[i], ranges, ids = hits_in(text or "", built)
                 hits[i] += ranges
                 items[i] |= ids
         merged = [_merged(ranges) if len(parts) > 1 else ranges for ranges in hits]
         spans = [
             [{"start": a, "end": b} for a, b in original_spans(text, ranges)] if ranges else []
-            for text, ranges in zip(whole, merged)
+            for text, ranges in zip(texts_of(texts), merged)
         ]
         span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays(
