@@ -1,8 +1,11 @@
 """Even shards. All texts are made up."""
 
 import random
+import zlib
 
-from shelfscope.llm import sharding
+from pyspark.sql import functions as F
+
+from shelfscope.llm import queries, sharding
 
 DOCS = "doc_id bigint, text string, shard string"
 
@@ -61,3 +64,18 @@ def test_parts_by_key_match_bisection(spark):
     for some in (cuts, cuts[:1], []):
         found = frame.select("k", sharding.part_of(frame["k"], some).alias("part")).collect()
         assert all(r.part == sum(c <= r.k for c in some) for r in found)
+
+
+def test_checksums_tell_what_lies_in_the_shards(spark, tmp_path, monkeypatch):
+    rows = [(1, "one"), (2, None), (3, "thrée")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    whole = sharding.into_shards
+
+    def damaged(*args):
+        return whole(*args).withColumn("text", F.concat("text", F.lit("!")))
+
+    found = {r.doc_id: r.text_crc32 for r in queries.document_shards(spark, str(tmp_path), 2).collect()}
+    assert found == {i: zlib.crc32((text or "").encode()) for i, text in rows}
+    monkeypatch.setattr(sharding, "into_shards", damaged)
+    found = {r.doc_id: r.text_crc32 for r in queries.document_shards(spark, str(tmp_path), 2).collect()}
+    assert found == {i: zlib.crc32((text + "!" if text else "").encode()) for i, text in rows}
