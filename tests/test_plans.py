@@ -113,3 +113,11 @@ def test_lines_of_a_hot_product_are_split(plain_session, name):
 def test_reports_without_product_columns_do_not_read_products(spark, name):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert "product.parquet" not in _plan(getattr(runners, name)(spark, data_dir))
+
+
+def test_lines_are_joined_before_columns_are_derived(spark):
+    """A join that shuffles the lines moves the 12 columns as read, and none that can be worked out later."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = runners.fact_sales(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join LeftOuter") :]
+    assert "total_discount_amount" not in below_join and "row_quality_flag" not in below_join
