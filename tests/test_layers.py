@@ -155,3 +155,11 @@ def test_stored_keys_join_without_a_shuffle(spark, raw, scratch_dir):
         assert "SortMergeJoin" in plan and "Exchange" not in plan
         given = raw.transactions.join(raw.products if key == "product_id" else raw.demographics, key)
         assert joined.count() == given.count()
+
+
+def test_large_tables_become_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 3)
+    table = spark.range(20).selectExpr("id", "concat('line\n', id) AS text").coalesce(2)
+    csv_files.write_csv(table, f"{tmp_path}/table")
+    assert len(list((tmp_path / "table").glob("part-*"))) == 8
+    assert _rows(csv_files.read_csv(spark, f"{tmp_path}/table", table.schema)) == _rows(table)
