@@ -155,6 +155,14 @@ def test_segment_features_name_their_departments(spark, data_dir):
     assert (row["share_of_other"], row["share_of_all_others"]) == (1.0, 0.0)
 
 
+def test_household_visits_meet_no_products(spark, data_dir):
+    fact = runners.fact_sales(spark, data_dir)
+    sales = analyses.household_department_sales(fact).localCheckpoint()
+    features = analyses.household_features(fact, sales, ["GROCERY"])
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert "manufacturer" not in plan and plan.count("Join") == 1
+
+
 def test_dimension_sizes_are_parsed_from_cleaned_labels(spark):
     # Made-up product rows for the test.
     rows = [(1, 1, "GROCERY", "National", "A", "B", "6/12 OZ"), (2, 1, "GROCERY", "National", "A", "B", " "),
