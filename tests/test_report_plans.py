@@ -1,7 +1,8 @@
-"""What reports shuffle: each line meets its product once."""
+"""What reports shuffle and keep: each line meets its product once, and sums stay narrow."""
 
 import os
 
+from shelfscope.functions.measures import BASE, MONEY_TYPES
 from shelfscope.operators import reports
 from shelfscope.plans import runners
 
@@ -16,3 +17,10 @@ def test_share_of_all_sales_needs_no_second_join(spark):
         plan = _optimized(job(star))
         total = plan[plan.rindex("_grand_total") :]
         assert "Join" not in total
+
+
+def test_money_is_summed_in_64_bits(spark):
+    """A running sum is kept for every basket a task meets, so its width decides the memory of the task."""
+    fact = runners.fact_sales(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    sums = fact.agg(*[BASE[name](True).alias(name) for name in MONEY_TYPES])
+    assert {f.dataType.simpleString() for f in sums.schema} == {"bigint"}
