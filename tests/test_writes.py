@@ -193,3 +193,13 @@ def test_publish_without_writing_gives_the_same_counts(spark, scratch_dir, data_
     written_layout = loading.Layout(os.path.join(scratch_dir, "publish-written"))
     written = _rows(publish.relation_counts(publish.publish_analytics(raw, written_layout)))
     assert lazy == written
+
+
+def test_clustered_write_uses_more_tasks_for_more_rows(spark, scratch_dir, monkeypatch):
+    from shelfscope.sources import sinks
+
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr("1 week_no", "id % 40 store_id", "id product_id")
+    written = sinks.write_clustered(rows, f"{scratch_dir}/clustered_by_rows")
+    assert written.count() == 2000
+    assert len(written.inputFiles()) > 15
