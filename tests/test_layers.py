@@ -138,6 +138,13 @@ def test_an_empty_table_has_a_header(spark, tmp_path):
     assert csv_files.read_csv(spark, f"{tmp_path}/none", PRODUCT_SCHEMA).count() == 0
 
 
+def test_compressed_files_are_read_back_alike(spark, tmp_path):
+    table = _source(spark).products
+    csv_files.write_csv(table, f"{tmp_path}/packed", compression="gzip")
+    assert all(f.name.endswith(".gz") for f in (tmp_path / "packed").glob("part-*"))
+    assert _rows(csv_files.read_csv(spark, f"{tmp_path}/packed", table.schema)) == _rows(table)
+
+
 def test_stored_keys_join_without_a_shuffle(spark, raw, scratch_dir):
     layout = Layout(os.path.join(scratch_dir, "join-ready"))
     report = join_ready.write_join_ready(raw, layout)
