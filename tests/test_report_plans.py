@@ -24,3 +24,9 @@ def test_money_is_summed_in_64_bits(spark):
     fact = runners.fact_sales(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     sums = fact.agg(*[BASE[name](True).alias(name) for name in MONEY_TYPES])
     assert {f.dataType.simpleString() for f in sums.schema} == {"bigint"}
+
+
+def test_baskets_of_a_product_are_counted_without_its_sums(spark):
+    plan = _optimized(runners.product_performance(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    counts = [line for line in plan.splitlines() if "count(distinct" in line]
+    assert counts and not any("sum(" in line for line in counts)
