@@ -203,3 +203,16 @@ def test_clustered_write_uses_more_tasks_for_more_rows(spark, scratch_dir, monke
     written = sinks.write_clustered(rows, f"{scratch_dir}/clustered_by_rows")
     assert written.count() == 2000
     assert len(written.inputFiles()) > 15
+
+
+def test_clustered_fact_is_sorted_before_columns_are_derived(spark, data_dir, monkeypatch):
+    sorted_columns = []
+
+    def write(df, *args, **options):
+        sorted_columns.extend(df.columns)
+        return write_clustered(df, *args, **options)
+
+    monkeypatch.setattr(runners, "write_clustered", write)
+    written = runners.write_clustered_fact(spark, data_dir)
+    assert "sales_value" in sorted_columns and "discount_pressure_pct" not in sorted_columns
+    assert _rows(written) == _rows(runners.fact_sales(spark, data_dir))
